@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
+from staybook.session import reliable_checkpoint
 from staybook.shelter import EXTREMES_DEFAULT, EXTREMES_MAX, EXTREMES_MIN, HISTOGRAM_BINS, RELIABLE_MIN_STAYS
 
 
@@ -35,22 +36,31 @@ def adoption_extremes(segments: DataFrame, n: int | None = None) -> DataFrame:
     adoptable' (never both); with n = 0 the zero or one row is 'Most adoptable'.
 
     Both ends come from one total order (rate descending, then breed), so ties
-    cannot make the groups overlap.  The input is a small gold table (one row
-    per breed of one type); its row count is taken first to size the groups.
+    cannot make the groups overlap.  The group size follows
+    :func:`extremes_size` and is computed in the same pass from the row count.
+    The input is one type's reliable segments, one row per breed, so the
+    whole-table windows work on a small table.
     """
-    rows = segments.count()
-    k = extremes_size(rows, n)
     order = [F.desc("adoption_rate"), F.col("breed_standardized").asc_nulls_last()]
-    ranked = segments.withColumn("_rank", F.row_number().over(W.orderBy(*order)))
-    if k == 0:
-        label = F.lit("Most adoptable")
-        keep = F.lit(True)
-    else:
-        label = F.when(F.col("_rank") <= k, F.lit("Most adoptable")).when(
-            F.col("_rank") > rows - k, F.lit("Least adoptable")
-        )
-        keep = label.isNotNull()
-    return ranked.where(keep).withColumn("group", label).orderBy("_rank").drop("_rank")
+    ranked = segments.select(
+        "*",
+        F.row_number().over(W.orderBy(*order)).alias("_rank"),
+        F.count("*").over(W.partitionBy()).alias("_rows"),
+    )
+    m = F.floor(F.col("_rows") / 2)
+    wanted = F.lit(n) if n is not None else F.least(F.lit(EXTREMES_DEFAULT), m)
+    k = F.when(m < 4, m).otherwise(F.greatest(F.lit(EXTREMES_MIN), F.least(wanted, F.lit(EXTREMES_MAX), m)))
+    label = (
+        F.when(k == 0, F.lit("Most adoptable"))
+        .when(F.col("_rank") <= k, F.lit("Most adoptable"))
+        .when(F.col("_rank") > F.col("_rows") - k, F.lit("Least adoptable"))
+    )
+    return (
+        ranked.withColumn("group", label)
+        .where(F.col("group").isNotNull())
+        .orderBy("_rank")
+        .drop("_rank", "_rows")
+    )
 
 
 def filter_options(df: DataFrame, cols: Sequence[str] = ("animal_type", "outcome_type")) -> DataFrame:
@@ -100,8 +110,10 @@ def stay_histogram(df: DataFrame, col: str = "length_of_stay", bins: int = HISTO
     bin.  The bin is estimated arithmetically and corrected against the two
     neighbouring edges, so boundary values land exactly as edge comparison
     says.  Min and max come from one aggregate; counting is a grouped
-    aggregate with map-side combine.
+    aggregate with map-side combine; the input is checkpointed first so the
+    two passes do not recompute it.
     """
+    df = reliable_checkpoint(df.select(col))
     stats = df.agg(F.min(col).alias("lo"), F.max(col).alias("hi")).first()
     lo, hi = histogram_range(stats["lo"], stats["hi"])
     step = (hi - lo) / bins

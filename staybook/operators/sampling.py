@@ -33,11 +33,10 @@ def sample_entities(
     (case-sensitive), plus a seeded draw of other ids filling up to ``n``:
     animal_id, forced.  Forced ids are all kept even beyond ``n``."""
     ids = df.where(F.col(key).isNotNull())
-    flagged = ids.groupBy(key).agg(
-        F.coalesce(F.bool_or(F.col(force_col).contains(force_text)), F.lit(False)).alias("forced")
-    )
+    has_text = F.col(force_col).contains(force_text)
+    flagged = ids.groupBy(key).agg(F.coalesce(F.bool_or(has_text), F.lit(False)).alias("forced"))
     forced = flagged.where("forced")
-    n_forced = forced.count()
+    n_forced = ids.where(has_text).select(key).distinct().count()
     k = max(0, n - n_forced)
     fill = (
         flagged.where(~F.col("forced"))

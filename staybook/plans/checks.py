@@ -6,9 +6,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staybook.operators import metrics, quality
+from staybook.operators import metrics, pairing, quality
 from staybook.operators.quality import Check
 from staybook.plans.layers import capacity_frame, silver_frames, stays_frame
+from staybook.session import reliable_checkpoint
 from staybook.shelter import (
     AGE_GROUPS,
     FULL_DATA_TAG,
@@ -53,9 +54,11 @@ SHELTER_CHECKS = (
 
 
 def built_relations(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
-    """The six relations of the refresh, lazily, without writing them."""
+    """The six relations of the refresh, without publishing them: silver and
+    stays are checkpointed once, and the gold relations and checks read them."""
     si, so = silver_frames(spark, source_dir)
-    stays = stays_frame(spark, source_dir)
+    si, so = reliable_checkpoint(si), reliable_checkpoint(so)
+    stays = reliable_checkpoint(pairing.animal_stays(si, so))
     return {
         "silver_intakes": si,
         "silver_outcomes": so,
@@ -126,7 +129,7 @@ def worst_violations(spark: SparkSession, source_dir: str, k: int = 20) -> DataF
 
 def negative_stays(stays: DataFrame, k: int = 20) -> DataFrame:
     """Stays with length_of_stay below 0: the k lowest, plus ``negatives``."""
-    bad = stays.where(F.col("length_of_stay") < 0)
+    bad = reliable_checkpoint(stays.where(F.col("length_of_stay") < 0))
     total = bad.count()
     return bad.orderBy("length_of_stay").limit(k).withColumn("negatives", F.lit(total).cast("long")).orderBy(
         "length_of_stay"

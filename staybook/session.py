@@ -63,3 +63,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         root = warehouse_root(spark) + "/_checkpoints"
     return root.rstrip("/")
+
+
+def reliable_checkpoint(df):
+    """Materialise ``df`` in the session's checkpoint folder and cut its lineage.
+
+    Used where one intermediate feeds several passes.  The checkpoint folder
+    is the cluster's ``spark.checkpoint.dir``; only when the session names none
+    is one set below the table root.
+    """
+    sc = df.sparkSession.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(checkpoint_root(df.sparkSession))
+    return df.checkpoint(eager=True)
