@@ -6,6 +6,7 @@ import pytest
 
 from staybook.plans import checks, dashboard, exports, layers, profiles, refresh
 from staybook.plans.reference_sql import QUERIES
+from staybook.streaming import jobs as streams
 from tests.compare import assert_same_rows, duckdb_with_views
 from tests.conftest import data_dir
 
@@ -59,18 +60,33 @@ JOBS = {
     "stay_validation": profiles.stay_validation,
     "long_stay_threshold": profiles.long_stay_threshold,
     "seasonal_lift": profiles.seasonal_lift,
+    "csv_scan_raw": refresh.csv_scan_raw,
+    "end_to_end_refresh": refresh.end_to_end_refresh,
+    "top_values": profiles.top_values,
+    "pattern_variants": profiles.pattern_variants,
+    "bronze_profile": profiles.bronze_profile,
+    "describe_strings": profiles.describe_strings,
+    "column_info": profiles.column_info,
+    "adoption_extremes": dashboard.adoption_extremes,
+    "stay_histogram": dashboard.stay_histogram,
+    "capacity_stream": streams.capacity_stream_job,
+    "stay_stream": streams.stay_stream_job,
 }
 
 
+DATASETS = ("sf0.01", "odd")
+
+
 @pytest.fixture(scope="module")
-def con():
-    return duckdb_with_views(data_dir("sf0.01"))
+def connections():
+    return {name: duckdb_with_views(data_dir(name)) for name in DATASETS}
 
 
 def test_every_statement_has_a_job():
     assert set(QUERIES) <= set(JOBS)
 
 
+@pytest.mark.parametrize("dataset", DATASETS)
 @pytest.mark.parametrize("name", sorted(QUERIES))
-def test_job_matches_sql(spark, con, name):
-    assert_same_rows(JOBS[name](spark, data_dir("sf0.01")), con, QUERIES[name])
+def test_job_matches_sql(spark, connections, name, dataset):
+    assert_same_rows(JOBS[name](spark, data_dir(dataset)), connections[dataset], QUERIES[name])
