@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from staybook.functions.ages import age_group, age_to_days
 from staybook.functions.breeds import protect_label_tokens, standardize_breed
-from staybook.operators import analyses, profiling, reconcile
+from staybook.operators import analyses, profiling, reconcile, stay_analytics
 from staybook.plans.layers import silver_frames, stays_frame
 from staybook.sources.logs import read_raw_logs
 
@@ -276,3 +276,20 @@ def distinct_animals_approx(spark: SparkSession, source_dir: str) -> DataFrame:
     logs = _both(spark, source_dir)
     ids = logs["intakes"].select("animal_id").unionByName(logs["outcomes"].select("animal_id"))
     return analyses.distinct_estimate(ids, "animal_id")
+
+
+def stay_length_by_outcome(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stay length per animal type and outcome type: count, mean, median, 90th
+    percentile and share of long stays."""
+    return stay_analytics.stay_length_by_outcome(stays_frame(spark, source_dir))
+
+
+def monthly_outcome_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly counts and shares of each outcome type in the cleaned outcomes."""
+    _, so = silver_frames(spark, source_dir)
+    return stay_analytics.monthly_outcome_mix(so)
+
+
+def repeat_visit_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Animals by number of completed stays."""
+    return stay_analytics.repeat_visit_profile(stays_frame(spark, source_dir))

@@ -665,6 +665,25 @@ SELECT count(DISTINCT animal_id) AS distinct_animals FROM (
     SELECT animal_id FROM bronze_intakes UNION ALL SELECT animal_id FROM bronze_outcomes)"""
 
 
+STAY_LENGTH_BY_OUTCOME_SQL = f"""WITH {STAYS_CTE}
+SELECT animal_type, outcome_type, count(*) AS stays, avg(length_of_stay) AS mean_length,
+       quantile_cont(length_of_stay, 0.5) AS p50_length, quantile_cont(length_of_stay, 0.9) AS p90_length,
+       count(*) FILTER (WHERE length_of_stay >= 70) / count(*) AS long_share
+FROM stays GROUP BY animal_type, outcome_type ORDER BY stays DESC"""
+
+MONTHLY_OUTCOME_MIX_SQL = f"""WITH {SILVER_OUTCOMES_CTE},
+counts AS (
+    SELECT CAST(date_trunc('month', outcome_date) AS DATE) AS month, outcome_type, count(*) AS outcomes
+    FROM silver_outcomes WHERE outcome_date IS NOT NULL GROUP BY 1, 2
+)
+SELECT month, outcome_type, outcomes, outcomes / sum(outcomes) OVER (PARTITION BY month) AS share
+FROM counts ORDER BY month, outcomes DESC"""
+
+REPEAT_VISIT_PROFILE_SQL = f"""WITH {STAYS_CTE},
+per_animal AS (SELECT animal_id, count(*) AS stays_per_animal FROM stays GROUP BY animal_id),
+dist AS (SELECT stays_per_animal, count(*) AS animals FROM per_animal GROUP BY stays_per_animal)
+SELECT stays_per_animal, animals, animals / sum(animals) OVER () AS share FROM dist ORDER BY stays_per_animal"""
+
 QUERIES: dict[str, str] = {
     "silver_intakes": SILVER_INTAKES_SQL,
     "silver_outcomes": SILVER_OUTCOMES_SQL,
@@ -726,4 +745,7 @@ QUERIES: dict[str, str] = {
     "stay_histogram": STAY_HISTOGRAM_SQL,
     "capacity_stream": CAPACITY_TRENDS_SQL,
     "stay_stream": ANIMAL_STAYS_SQL,
+    "stay_length_by_outcome": STAY_LENGTH_BY_OUTCOME_SQL,
+    "monthly_outcome_mix": MONTHLY_OUTCOME_MIX_SQL,
+    "repeat_visit_profile": REPEAT_VISIT_PROFILE_SQL,
 }

@@ -24,6 +24,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
+from pyspark.errors import AnalysisException
 
 from staybook.functions.dates import month_start
 from staybook.functions.nulls import null_tokens_to_null
@@ -51,12 +52,25 @@ def _tag(*parts: str) -> str:
     return hashlib.sha1("\n".join(parts).encode()).hexdigest()[:12]
 
 
-def _run(query_df: DataFrame, sink, checkpoint: str, available_now: bool) -> None:
+def _run(query_df: DataFrame, sink, checkpoint: str, available_now: bool, out: str) -> None:
     writer = query_df.writeStream.outputMode("complete").foreachBatch(sink).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     q = writer.start()
     if available_now:
         q.awaitTermination()
+        if not _exists(query_df.sparkSession, out):
+            # no batch has run yet (the sources hold no files): publish the
+            # empty result, as an empty batch would
+            spark = query_df.sparkSession
+            sink(spark.createDataFrame([], query_df.schema), -1)
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    try:
+        spark.read.parquet(path).schema
+        return True
+    except AnalysisException:
+        return False
 
 
 def capacity_from_monthly(monthly: DataFrame) -> DataFrame:
@@ -101,7 +115,7 @@ def capacity_stream(
     def sink(batch: DataFrame, batch_id: int) -> None:
         capacity_from_monthly(batch).write.mode("overwrite").parquet(out)
 
-    _run(monthly, sink, checkpoint, available_now)
+    _run(monthly, sink, checkpoint, available_now, out)
     return spark.read.parquet(out).orderBy(F.col("month").asc_nulls_last())
 
 
@@ -118,7 +132,7 @@ def stay_stream(
     def sink(batch: DataFrame, batch_id: int) -> None:
         pairing.pair_days(batch).write.mode("overwrite").parquet(out)
 
-    _run(days, sink, checkpoint, available_now)
+    _run(days, sink, checkpoint, available_now, out)
     return spark.read.parquet(out)
 
 

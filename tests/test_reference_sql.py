@@ -71,6 +71,9 @@ JOBS = {
     "stay_histogram": dashboard.stay_histogram,
     "capacity_stream": streams.capacity_stream_job,
     "stay_stream": streams.stay_stream_job,
+    "stay_length_by_outcome": profiles.stay_length_by_outcome,
+    "monthly_outcome_mix": profiles.monthly_outcome_mix,
+    "repeat_visit_profile": profiles.repeat_visit_profile,
 }
 
 
