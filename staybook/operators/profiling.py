@@ -131,12 +131,13 @@ def value_counts(df: DataFrame, cols: Sequence[str], relation: str) -> DataFrame
     return long.groupBy("relation", "column_name", "value").agg(F.count("*").alias("count"))
 
 
-def top_values(counts: DataFrame, k: int, group_cols: Sequence[str]) -> DataFrame:
-    """The k most frequent values per group with their rank (from 1); ties
-    broken by value.  A row-number filter lets Spark keep only k rows per group
-    in each task before the shuffle."""
-    w = W.partitionBy(*group_cols).orderBy(F.desc("count"), F.col("value").asc())
-    return counts.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+def top_values(counts: DataFrame, k: int) -> DataFrame:
+    """The k most frequent values of one value-count table, with their rank
+    (from 1); ties broken by value.  A top-k: every task keeps its k best
+    rows and one merge picks the result, so no task sees all values."""
+    order = [F.desc("count"), F.col("value").asc()]
+    top = counts.orderBy(*order).limit(k)
+    return top.withColumn("rank", F.row_number().over(W.orderBy(*order)))
 
 
 def distinct_count(df: DataFrame, col: str, where: Column) -> DataFrame:

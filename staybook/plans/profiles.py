@@ -148,7 +148,7 @@ def top_values(spark: SparkSession, source_dir: str) -> DataFrame:
             .agg(F.count("*").alias("count"))
             .select(F.lit(rel).alias("relation"), F.lit(col).alias("column_name"), F.lit(scope).alias("scope"), "value", "count")
         )
-        part = profiling.top_values(counts, k, ["relation", "column_name", "scope"])
+        part = profiling.top_values(counts, k)
         out = part if out is None else out.unionByName(part)
     return out.select("relation", "column_name", "scope", F.col("rank").cast("int"), "value", "count")
 
