@@ -41,7 +41,8 @@ def _unquote(field: Column) -> Column:
 def csv_fields(line: Column, tokens=NULL_TOKENS) -> Column:
     """Array of the line's field values, unquoted, null tokens turned into nulls."""
     raw = _split(line)
-    return F.transform(raw, lambda f: null_if_token(_unquote(f), tokens))
+    literals = [F.lit(t) for t in tokens]
+    return F.transform(raw, lambda f: null_if_token(_unquote(f), literals=literals))
 
 
 def _split(line: Column) -> Column:
