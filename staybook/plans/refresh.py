@@ -17,7 +17,7 @@ from staybook.plans.checks import SHELTER_CHECKS
 from staybook.sources import csv_lines
 from staybook.sources.csv_lines import EXPORT_KINDS, file_row_counts, load_bronze
 from staybook.sources.logs import read_log
-from staybook.sources.tables import replace_table
+from staybook.sources.tables import read_raw_csv, replace_table
 
 REFRESH_RELATIONS = (
     "silver_intakes", "silver_outcomes", "int_animal_stays",
@@ -67,6 +67,24 @@ def ingest_lines(lines: DataFrame) -> dict[str, DataFrame]:
     return {table: replace_table(load_bronze(lines, prefix), table) for prefix, table in EXPORT_KINDS}
 
 
+def ingest_csv_files(spark: SparkSession, intakes_path: str, outcomes_path: str) -> dict[str, DataFrame]:
+    """Replace bronze_intakes and bronze_outcomes from headed CSV export files
+    (a file, folder or glob each), every column as text."""
+    return {
+        "bronze_intakes": replace_table(read_raw_csv(spark, intakes_path), "bronze_intakes"),
+        "bronze_outcomes": replace_table(read_raw_csv(spark, outcomes_path), "bronze_outcomes"),
+    }
+
+
+def refresh_from_csv_files(spark: SparkSession, intakes_path: str, outcomes_path: str) -> DataFrame:
+    """Load bronze from CSV export files, rebuild silver, stays and gold, run
+    the checks and report the size of all eight relations."""
+    bronze = ingest_csv_files(spark, intakes_path, outcomes_path)
+    built = refresh_from_bronze(bronze["bronze_intakes"], bronze["bronze_outcomes"])
+    built.update(bronze)
+    return relation_sizes(spark, built, ("bronze_intakes", "bronze_outcomes") + REFRESH_RELATIONS)
+
+
 def bronze_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load the intake and outcome export files into the bronze tables and
     report the records loaded per file: file_name, relation, rows_loaded."""

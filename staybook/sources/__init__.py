@@ -2,9 +2,16 @@
 
 from staybook.sources.csv_lines import csv_fields, csv_scan_raw, load_bronze
 from staybook.sources.logs import read_log, read_raw_logs
-from staybook.sources.tables import csv_export_sorted, read_csv_text, read_table, replace_table, table_path
+from staybook.sources.tables import (
+    csv_export_sorted,
+    read_csv_text,
+    read_raw_csv,
+    read_table,
+    replace_table,
+    table_path,
+)
 
 __all__ = [
     "csv_fields", "csv_scan_raw", "load_bronze", "read_log", "read_raw_logs",
-    "csv_export_sorted", "read_csv_text", "read_table", "replace_table", "table_path",
+    "csv_export_sorted", "read_csv_text", "read_raw_csv", "read_table", "replace_table", "table_path",
 ]

@@ -12,7 +12,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from staybook.functions.nulls import null_tokens_to_null
 from staybook.session import warehouse_root
+from staybook.shelter import NULL_TOKENS
 
 
 def table_path(spark: SparkSession, name: str) -> str:
@@ -59,6 +61,13 @@ def csv_export_sorted(df: DataFrame, path: str, order: Sequence[str]) -> None:
     )
 
 
+def read_raw_csv(spark: SparkSession, path: str, tokens=NULL_TOKENS) -> DataFrame:
+    """Read headed CSV files with every column as text, values untrimmed, and
+    missing-value tokens turned into nulls.  Multi-line fields stay off so the
+    files remain splittable across tasks."""
+    return null_tokens_to_null(read_csv_text(spark, path), tokens)
+
+
 def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
     """Read a headed CSV export back with every column as text, empty fields null."""
     return (

@@ -3,6 +3,9 @@ fixture verifies itself, and plans keep the shapes that make them scale."""
 
 from __future__ import annotations
 
+import os
+import tempfile
+
 from pyspark.sql import functions as F
 
 from staybook.operators import profiling
@@ -42,6 +45,20 @@ def test_end_to_end_matches_its_parts(spark):
     assert sizes["silver_intakes"] <= sizes["bronze_intakes"]
 
 
+def test_refresh_from_csv_files_matches_refresh_from_tables(spark):
+    src = data_dir("sf0.001")
+    folder = tempfile.mkdtemp(prefix="csv-refresh-", dir="/tmp")
+    for name in ("intakes", "outcomes"):
+        raw = spark.read.parquet(f"{src}/{name}.parquet")
+        raw.write.option("header", True).option("escape", '"').option("nullValue", "").option(
+            "ignoreLeadingWhiteSpace", False
+        ).option("ignoreTrailingWhiteSpace", False).csv(os.path.join(folder, name))
+    from_csv = {r.relation: r.row_count for r in refresh.refresh_from_csv_files(
+        spark, os.path.join(folder, "intakes"), os.path.join(folder, "outcomes")).collect()}
+    from_tables = {r.relation: r.row_count for r in refresh.medallion_refresh(spark, src).collect()}
+    assert {k: v for k, v in from_csv.items() if k in from_tables} == from_tables
+
+
 def test_quality_suite_skips_full_data_checks(spark):
     src = data_dir("sf0.001")
     full = checks.quality_suite(spark, src).collect()

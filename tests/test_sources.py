@@ -6,7 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from staybook.sources.csv_lines import csv_scan_raw, file_row_counts, load_bronze
-from staybook.sources.tables import csv_export_sorted, read_csv_text, replace_table, table_path
+import os
+import tempfile
+
+from staybook.sources.tables import csv_export_sorted, read_csv_text, read_raw_csv, replace_table, table_path
 
 LINE_SCHEMA = "line_id long, file_name string, line_no long, line string"
 
@@ -83,3 +86,13 @@ def test_csv_export_round_trip(spark):
     csv_export_sorted(df, path, ["animal_id", "datetime"])
     back = read_csv_text(spark, path).orderBy(F.col("_metadata.file_name"), F.col("animal_id").asc_nulls_last(), "datetime")
     assert [tuple(r) for r in back.collect()] == [("A", "a,b", "1"), ("A", 'say "hi"', "2"), ("B", " x ", None), (None, "z", "0")]
+
+
+def test_read_raw_csv_files(spark):
+    folder = tempfile.mkdtemp(prefix="csv-", dir="/tmp")
+    # a made-up export file with a quoted comma, doubled quotes, null tokens and spaces
+    with open(os.path.join(folder, "intakes.csv"), "w") as f:
+        f.write('animal_id,name,breed\nA1,"Bean ""B""","Lab, Mix"\nA2,NA,  Pug \nA3,,n/a\n')
+    rows = sorted(map(tuple, read_raw_csv(spark, folder).collect()))
+    assert rows == [("A1", 'Bean "B"', "Lab, Mix"), ("A2", None, "  Pug "), ("A3", None, None)]
+    assert read_raw_csv(spark, folder).dtypes == [("animal_id", "string"), ("name", "string"), ("breed", "string")]
