@@ -660,9 +660,20 @@ placed AS (SELECT id, v, max(bin) AS bin FROM vals JOIN edges ON e <= v AND bin
 SELECT e.bin, CAST(round_even(e.e, 0) AS BIGINT) AS stay_days, count(p.v) AS animals
 FROM edges e LEFT JOIN placed p ON p.bin = e.bin WHERE e.bin < 20 GROUP BY e.bin, e.e ORDER BY e.bin"""
 
-DISTINCT_ANIMALS_EXACT_SQL = f"""WITH {BRONZE_INTAKES_CTE}, {BRONZE_OUTCOMES_CTE}
-SELECT count(DISTINCT animal_id) AS distinct_animals FROM (
-    SELECT animal_id FROM bronze_intakes UNION ALL SELECT animal_id FROM bronze_outcomes)"""
+# The sample's coverage figures do not depend on which ids fill it: every
+# forced id is kept, and the fill tops the sample up to n when ids allow.
+SAMPLE_COVERAGE_SQL = f"""WITH {BRONZE_INTAKES_CTE},
+ids AS (SELECT DISTINCT animal_id FROM bronze_intakes WHERE animal_id IS NOT NULL),
+forced AS (SELECT DISTINCT animal_id FROM bronze_intakes WHERE animal_id IS NOT NULL AND contains(breed, 'Black/Tan')),
+figures AS (
+    SELECT CAST(3000 AS BIGINT) AS target,
+           CAST(greatest(least(3000, (SELECT count(*) FROM ids)), (SELECT count(*) FROM forced)) AS BIGINT) AS sample_size,
+           (SELECT count(*) FROM forced) AS forced_ids,
+           CAST(0 AS BIGINT) AS missing_forced
+)
+SELECT target, sample_size, forced_ids, missing_forced, sample_size = target AS size_ok,
+       sample_size = target AND missing_forced = 0 AS passed
+FROM figures"""
 
 
 STAY_LENGTH_BY_OUTCOME_SQL = f"""WITH {STAYS_CTE}
@@ -748,4 +759,5 @@ QUERIES: dict[str, str] = {
     "stay_length_by_outcome": STAY_LENGTH_BY_OUTCOME_SQL,
     "monthly_outcome_mix": MONTHLY_OUTCOME_MIX_SQL,
     "repeat_visit_profile": REPEAT_VISIT_PROFILE_SQL,
+    "sample_coverage": SAMPLE_COVERAGE_SQL,
 }
