@@ -214,3 +214,38 @@ def same_day_ambiguities(intakes: DataFrame, outcomes: DataFrame, key: str = "an
         F.col("n_starts").alias("intakes"),
         F.col("n_ends").alias("outcomes"),
     )
+
+
+def candidate_pair_counts(intakes: DataFrame, outcomes: DataFrame, key: str = "animal_id") -> DataFrame:
+    """What the candidate pairs of each intake add up to, without listing them:
+    per intake row with at least one same-animal outcome on or after it,
+    later_outcomes (the number of such outcome rows), gap_days_total (the sum
+    of their gaps in days), first_outcome_date and last_outcome_date.
+
+    Every candidate pair of an intake on day d is an outcome row on a day at or
+    after d, so suffix sums over the animal's day timeline give the counts and
+    gap totals linearly, where listing the pairs would be quadratic in an
+    animal's events.  Several intake rows on one date give one row each.
+    """
+    t = timeline_counts(intakes, outcomes, key)
+    day_no = F.datediff(F.col("day"), F.lit("1970-01-01").cast("date")).cast("long")
+    w = W.partitionBy(key).orderBy("day").rowsBetween(W.currentRow, W.unboundedFollowing)
+    t = t.select(
+        key,
+        "day",
+        "n_starts",
+        day_no.alias("day_no"),
+        F.sum("n_ends").over(w).alias("later"),
+        F.sum(F.col("n_ends") * day_no).over(w).alias("later_day_sum"),
+        F.min(F.when(F.col("n_ends") > 0, F.col("day"))).over(w).alias("first_outcome_date"),
+        F.max(F.when(F.col("n_ends") > 0, F.col("day"))).over(w).alias("last_outcome_date"),
+    ).where((F.col("n_starts") > 0) & (F.col("later") > 0))
+    return t.select(
+        F.col(key),
+        F.col("day").alias("intake_date"),
+        F.col("later").cast("long").alias("later_outcomes"),
+        (F.col("later_day_sum") - F.col("later") * F.col("day_no")).cast("long").alias("gap_days_total"),
+        "first_outcome_date",
+        "last_outcome_date",
+        _repeat(F.col("n_starts")).alias("_r"),
+    ).drop("_r")

@@ -103,6 +103,13 @@ def asof_prior_intake(spark: SparkSession, source_dir: str) -> DataFrame:
     return pairing.asof_prior_intake(intakes, outcomes)
 
 
+def candidate_pair_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per silver intake: how many outcomes of the animal fall on or after it,
+    their total gap in days, and the first and last of them."""
+    intakes, outcomes = silver_frames(spark, source_dir)
+    return pairing.candidate_pair_counts(intakes, outcomes)
+
+
 def same_day_ambiguities(spark: SparkSession, source_dir: str) -> DataFrame:
     """Animal-days with several intakes or several outcomes on one date."""
     intakes, outcomes = silver_frames(spark, source_dir)

@@ -695,6 +695,17 @@ per_animal AS (SELECT animal_id, count(*) AS stays_per_animal FROM stays GROUP B
 dist AS (SELECT stays_per_animal, count(*) AS animals FROM per_animal GROUP BY stays_per_animal)
 SELECT stays_per_animal, animals, animals / sum(animals) OVER () AS share FROM dist ORDER BY stays_per_animal"""
 
+CANDIDATE_PAIR_COUNTS_SQL = f"""WITH {SILVER_CTE}
+SELECT i.animal_id, i.intake_date, count(*) AS later_outcomes,
+       CAST(sum(o.outcome_date - i.intake_date) AS BIGINT) AS gap_days_total,
+       min(o.outcome_date) AS first_outcome_date, max(o.outcome_date) AS last_outcome_date
+FROM (SELECT animal_id, intake_date, row_number() OVER () AS rid FROM silver_intakes
+      WHERE animal_id IS NOT NULL AND intake_date IS NOT NULL) i
+JOIN (SELECT animal_id, outcome_date FROM silver_outcomes
+      WHERE animal_id IS NOT NULL AND outcome_date IS NOT NULL) o
+  ON i.animal_id = o.animal_id AND o.outcome_date >= i.intake_date
+GROUP BY i.rid, i.animal_id, i.intake_date"""
+
 QUERIES: dict[str, str] = {
     "silver_intakes": SILVER_INTAKES_SQL,
     "silver_outcomes": SILVER_OUTCOMES_SQL,
@@ -760,4 +771,5 @@ QUERIES: dict[str, str] = {
     "monthly_outcome_mix": MONTHLY_OUTCOME_MIX_SQL,
     "repeat_visit_profile": REPEAT_VISIT_PROFILE_SQL,
     "sample_coverage": SAMPLE_COVERAGE_SQL,
+    "candidate_pair_counts": CANDIDATE_PAIR_COUNTS_SQL,
 }

@@ -75,6 +75,7 @@ JOBS = {
     "monthly_outcome_mix": profiles.monthly_outcome_mix,
     "repeat_visit_profile": profiles.repeat_visit_profile,
     "sample_coverage": exports.sample_coverage,
+    "candidate_pair_counts": layers.candidate_pair_counts,
 }
 
 
