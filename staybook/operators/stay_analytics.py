@@ -56,3 +56,16 @@ def repeat_visit_profile(stays: DataFrame, key: str = "animal_id") -> DataFrame:
     return dist.select(
         "stays_per_animal", "animals", (F.col("animals") / F.sum("animals").over(W.partitionBy())).alias("share")
     ).orderBy("stays_per_animal")
+
+
+def stay_length_by_month(stays: DataFrame) -> DataFrame:
+    """Per calendar month of the outcome: stays completed, mean_length and the
+    exact p50_length and p95_length (interpolated), to track whether stays
+    grow.  One row per month with at least one completed stay."""
+    q = F.percentile(F.col("length_of_stay"), F.array(F.lit(0.5), F.lit(0.95)))
+    return (
+        stays.groupBy(month_start(F.col("outcome_date")).alias("month"))
+        .agg(F.count("*").alias("stays"), F.avg("length_of_stay").alias("mean_length"), q.alias("_q"))
+        .select("month", "stays", "mean_length", F.col("_q")[0].alias("p50_length"), F.col("_q")[1].alias("p95_length"))
+        .orderBy("month")
+    )

@@ -293,3 +293,8 @@ def monthly_outcome_mix(spark: SparkSession, source_dir: str) -> DataFrame:
 def repeat_visit_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Animals by number of completed stays."""
     return stay_analytics.repeat_visit_profile(stays_frame(spark, source_dir))
+
+
+def stay_length_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Completed-stay length per outcome month: count, mean, median, 95th percentile."""
+    return stay_analytics.stay_length_by_month(stays_frame(spark, source_dir))

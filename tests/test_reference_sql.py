@@ -76,6 +76,7 @@ JOBS = {
     "repeat_visit_profile": profiles.repeat_visit_profile,
     "sample_coverage": exports.sample_coverage,
     "candidate_pair_counts": layers.candidate_pair_counts,
+    "stay_length_by_month": profiles.stay_length_by_month,
 }
 
 
