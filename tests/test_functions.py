@@ -101,3 +101,56 @@ def test_null_tokens_exact_and_case_sensitive(spark):
     df = spark.createDataFrame([(v, 1) for v in values], "s string, n int")
     got = [r[0] for r in null_tokens_to_null(df).collect()]
     assert got == [None] * len(NULL_TOKENS) + ["na", "Null", " NA", "N/A ", "value"]
+
+
+def python_age_days(text):
+    """The age rule in plain Python: split at single spaces, unit from the
+    second piece lower-cased, count from the first piece."""
+    if text is None:
+        return None
+    pieces = text.split(" ")
+    unit = pieces[1].lower() if len(pieces) > 1 else ""
+    factor = {"year": 365, "years": 365, "month": 30, "months": 30, "week": 7, "weeks": 7, "day": 1, "days": 1}.get(unit)
+    if factor is None:
+        return None
+    return int(pieces[0]) * factor
+
+
+def python_age_group(animal_type, days):
+    if animal_type not in ("Dog", "Cat") or days is None:
+        return None
+    if days < 365:
+        return "Puppy" if animal_type == "Dog" else "Kitten"
+    if days < 1095:
+        return "Young"
+    return "Adult" if days < 2920 else "Senior"
+
+
+def test_age_rule_matches_plain_python_on_generated_texts(spark):
+    import random
+
+    rng = random.Random(5)
+    units = ["year", "years", "Month", "MONTHS", "week", "Weeks", "day", "days", "fortnight", "", "yr"]
+    rows = []
+    for _ in range(500):
+        n = str(rng.randint(-3, 40))
+        sep = rng.choice([" ", " ", " ", "  "])
+        text = rng.choice([f"{n}{sep}{rng.choice(units)}", f"{n}{sep}{rng.choice(units)} old", "Unknown", None])
+        rows.append((rng.choice(["Dog", "Cat", "Bird", "dog", None]), text))
+    df = spark.createDataFrame(rows, "animal_type string, age string")
+    days = age_to_days(F.col("age"))
+    got = [tuple(r) for r in df.select("animal_type", "age", days, age_group(F.col("animal_type"), days)).collect()]
+    for t, a, d, g in got:
+        want = python_age_days(a)
+        assert d == want, (a, d, want)
+        assert g == python_age_group(t, want), (t, a, g)
+
+
+def test_accent_forms_stay_distinct(spark):
+    import unicodedata
+
+    composed = "Bichon Frisé"
+    decomposed = unicodedata.normalize("NFD", composed)
+    df = spark.createDataFrame([(composed,), (decomposed,), (composed,)], "breed string")
+    got = df.groupBy("breed").count().select(standardize_breed(protect_label_tokens(F.col("breed"))).alias("s"), "count")
+    assert sorted((r.s, r["count"]) for r in got.collect()) == sorted([(composed, 2), (decomposed, 1)])
