@@ -48,29 +48,31 @@ def sample_entities(spark: SparkSession, source_dir: str, n: int = SAMPLE_SIZE,
     return sampling.sample_entities(read_log(spark, source_dir, "intakes"), n=n, seed=seed)
 
 
-def _histories(spark: SparkSession, source_dir: str, ids: DataFrame) -> dict[str, DataFrame]:
+def _logs(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
     intakes, outcomes = read_raw_logs(spark, source_dir)
-    return sampling.sample_histories({"intakes": intakes, "outcomes": outcomes}, ids)
+    return {"intakes": intakes, "outcomes": outcomes}
 
 
 def sample_histories(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every intake and outcome row of the sampled animals, in one long table."""
-    ids = sample_entities(spark, source_dir)
-    return sampling.history_rows(_histories(spark, source_dir, ids), HISTORY_RENAMES, HISTORY_COLUMNS)
+    logs = _logs(spark, source_dir)
+    ids = sampling.sample_entities(logs["intakes"])
+    return sampling.history_rows(sampling.sample_histories(logs, ids), HISTORY_RENAMES, HISTORY_COLUMNS)
 
 
 def sample_coverage(spark: SparkSession, source_dir: str, n: int = SAMPLE_SIZE) -> DataFrame:
     """Sample size against the target, and forced animals missing from the
     sampled intake rows."""
-    ids = sample_entities(spark, source_dir, n=n)
-    rows = _histories(spark, source_dir, ids)["intakes"]
-    return sampling.sample_coverage(ids, read_log(spark, source_dir, "intakes"), rows, n)
+    intakes = read_log(spark, source_dir, "intakes")
+    ids = sampling.sample_entities(intakes, n=n)
+    rows = sampling.sample_histories({"intakes": intakes}, ids)["intakes"]
+    return sampling.sample_coverage(ids, intakes, rows, n)
 
 
 def sample_month_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
     """Whether each sampled log covers every month between its first and last event."""
-    ids = sample_entities(spark, source_dir)
-    hist = _histories(spark, source_dir, ids)
+    logs = _logs(spark, source_dir)
+    hist = sampling.sample_histories(logs, sampling.sample_entities(logs["intakes"]))
     return sampling.month_coverage(hist["intakes"], "datetime", "intakes").unionByName(
         sampling.month_coverage(hist["outcomes"], "datetime", "outcomes")
     )
@@ -80,10 +82,11 @@ def fixture_sample(spark: SparkSession, source_dir: str, n: int = SAMPLE_SIZE, s
     """Draw the sample, export both sampled logs as sorted headed CSV files,
     verify them (size, forced ids, month coverage; kept as table
     ``fixture_checks``) and return the sampled ids."""
-    ids = replace_table(sample_entities(spark, source_dir, n=n, seed=seed), "fixture_sample_ids")
-    hist = _histories(spark, source_dir, ids)
+    logs = _logs(spark, source_dir)
+    ids = replace_table(sampling.sample_entities(logs["intakes"], n=n, seed=seed), "fixture_sample_ids")
+    hist = sampling.sample_histories(logs, ids)
     exported = {name: export_and_read(df, f"fixture_{name}") for name, df in hist.items()}
-    coverage = sampling.sample_coverage(ids, read_log(spark, source_dir, "intakes"), exported["intakes"], n)
+    coverage = sampling.sample_coverage(ids, logs["intakes"], exported["intakes"], n)
     months = sampling.month_coverage(exported["intakes"], "datetime", "intakes").unionByName(
         sampling.month_coverage(exported["outcomes"], "datetime", "outcomes")
     )

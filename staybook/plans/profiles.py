@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from staybook.functions.ages import age_group, age_to_days
 from staybook.functions.breeds import protect_label_tokens, standardize_breed
 from staybook.operators import analyses, profiling, reconcile, stay_analytics
+from staybook.operators import cleaning
 from staybook.plans.layers import silver_frames, stays_frame
 from staybook.sources.logs import read_raw_logs
 
@@ -33,6 +34,11 @@ def _both(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
     return {"intakes": intakes, "outcomes": outcomes}
 
 
+def _silver_of(logs: dict[str, DataFrame]) -> tuple[DataFrame, DataFrame]:
+    """Silver logs built from raw logs the job has already read."""
+    return cleaning.silver_intakes(logs["intakes"]), cleaning.silver_outcomes(logs["outcomes"])
+
+
 def breed_standardize_map(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each raw breed value of both logs with its cleaned and standardised
     forms and its row count (rules applied once per distinct value)."""
@@ -60,7 +66,7 @@ def age_parse_map(spark: SparkSession, source_dir: str) -> DataFrame:
 def dedup_events(spark: SparkSession, source_dir: str) -> DataFrame:
     """Raw rows, silver rows and rows merged away as repeats, per log."""
     logs = _both(spark, source_dir)
-    si, so = silver_frames(spark, source_dir)
+    si, so = _silver_of(logs)
     parts = [
         logs["intakes"].select(F.lit("silver_intakes").alias("relation"), F.lit(True).alias("raw")),
         logs["outcomes"].select(F.lit("silver_outcomes").alias("relation"), F.lit(True).alias("raw")),
@@ -101,7 +107,7 @@ def null_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 def duplicate_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     """Exact repeat rows per raw and cleaned log."""
     logs = _both(spark, source_dir)
-    si, so = silver_frames(spark, source_dir)
+    si, so = _silver_of(logs)
     out = profiling.duplicate_rows(logs["intakes"], "intakes")
     for df, name in ((logs["outcomes"], "outcomes"), (si, "silver_intakes"), (so, "silver_outcomes")):
         out = out.unionByName(profiling.duplicate_rows(df, name))
@@ -211,7 +217,7 @@ def unclassified_count(spark: SparkSession, source_dir: str) -> DataFrame:
 def layer_preview(spark: SparkSession, source_dir: str, k: int = 30) -> DataFrame:
     """First k raw and cleaned intake rows in a fixed order."""
     raw = _both(spark, source_dir)["intakes"]
-    si, _ = silver_frames(spark, source_dir)
+    si = cleaning.silver_intakes(raw)
     return profiling.layer_preview(raw, PREVIEW_COLUMNS, k, "bronze").unionByName(
         profiling.layer_preview(si, PREVIEW_COLUMNS, k, "silver")
     )
