@@ -64,3 +64,35 @@ def test_copies_in_different_batches_count_once(spark):
     capacity = jobs.capacity_stream(spark, i_dir, o_dir, max_files=1)
     want_capacity, _ = batch_results(spark)
     assert as_set(capacity) == as_set(want_capacity)
+
+
+def write_rows(spark, rows, columns, folder, name):
+    spark.createDataFrame(rows, ", ".join(f"{c} string" for c in columns)).coalesce(1).write.parquet(
+        os.path.join(folder, name)
+    )
+
+
+def test_late_intake_revises_a_stay(spark):
+    from staybook.shelter import INTAKE_COLUMNS, OUTCOME_COLUMNS
+
+    root = tempfile.mkdtemp(prefix="streams-late-", dir="/tmp")
+    i_dir, o_dir = os.path.join(root, "intakes"), os.path.join(root, "outcomes")
+
+    def intake(day):
+        values = {"animal_id": "A1", "datetime": f"2020-01-0{day}T10:00:00.000", "animal_type": "Dog",
+                  "intake_type": "Stray", "breed": "Pug", "age_upon_intake": "2 years"}
+        return tuple(values.get(c) for c in INTAKE_COLUMNS)
+
+    def outcome(day):
+        values = {"animal_id": "A1", "datetime": f"2020-01-0{day}T10:00:00", "animal_type": "Dog",
+                  "outcome_type": "Adoption", "breed": "Pug", "age_upon_outcome": "2 years"}
+        return tuple(values.get(c) for c in OUTCOME_COLUMNS)
+
+    write_rows(spark, [intake(1)], INTAKE_COLUMNS, i_dir, "batch1")
+    write_rows(spark, [outcome(5)], OUTCOME_COLUMNS, o_dir, "batch1")
+    first = jobs.stay_stream(spark, i_dir + "/*", o_dir + "/*")
+    assert [(r.intake_date.day, r.outcome_date.day) for r in first.collect()] == [(1, 5)]
+    # the intake of day 3 arrives late: the outcome now pairs with it instead
+    write_rows(spark, [intake(3)], INTAKE_COLUMNS, i_dir, "batch2")
+    second = jobs.stay_stream(spark, i_dir + "/*", o_dir + "/*")
+    assert [(r.intake_date.day, r.outcome_date.day) for r in second.collect()] == [(3, 5)]
