@@ -3,6 +3,7 @@ rows and a restart all end at the batch results on the whole tables."""
 
 from __future__ import annotations
 
+import datetime
 import os
 import tempfile
 
@@ -96,3 +97,29 @@ def test_late_intake_revises_a_stay(spark):
     write_rows(spark, [intake(3)], INTAKE_COLUMNS, i_dir, "batch2")
     second = jobs.stay_stream(spark, i_dir + "/*", o_dir + "/*")
     assert [(r.intake_date.day, r.outcome_date.day) for r in second.collect()] == [(3, 5)]
+
+
+def test_late_row_counts_in_its_own_month(spark):
+    from staybook.shelter import INTAKE_COLUMNS, OUTCOME_COLUMNS
+
+    root = tempfile.mkdtemp(prefix="streams-month-", dir="/tmp")
+    i_dir, o_dir = os.path.join(root, "intakes"), os.path.join(root, "outcomes")
+
+    def intake(month, animal):
+        values = {"animal_id": animal, "datetime": f"2020-{month:02d}-10T10:00:00.000", "animal_type": "Cat",
+                  "intake_type": "Stray"}
+        return tuple(values.get(c) for c in INTAKE_COLUMNS)
+
+    def outcome(month, animal):
+        values = {"animal_id": animal, "datetime": f"2020-{month:02d}-20T10:00:00", "animal_type": "Cat",
+                  "outcome_type": "Transfer"}
+        return tuple(values.get(c) for c in OUTCOME_COLUMNS)
+
+    write_rows(spark, [intake(3, "A1"), intake(3, "A2")], INTAKE_COLUMNS, i_dir, "batch1")
+    write_rows(spark, [outcome(3, "A1")], OUTCOME_COLUMNS, o_dir, "batch1")
+    jobs.capacity_stream(spark, i_dir + "/*", o_dir + "/*")
+    # a January intake entered late, and a repeat of a March row
+    write_rows(spark, [intake(1, "A3"), intake(3, "A2")], INTAKE_COLUMNS, i_dir, "batch2")
+    got = [tuple(r) for r in jobs.capacity_stream(spark, i_dir + "/*", o_dir + "/*").collect()]
+    jan, mar = datetime.date(2020, 1, 1), datetime.date(2020, 3, 1)
+    assert got == [(jan, 1, 0, 1, 1), (mar, 2, 1, 1, 2)]
