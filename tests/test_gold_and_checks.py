@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from staybook.operators import metrics, quality
@@ -119,3 +120,18 @@ def test_quality_report_counts_failures_and_skips_tags(spark):
     }
     skipped = quality.quality_report({"t": df}, checks, skip_tags=("full_data",)).collect()
     assert "row_count" not in {r.check for r in skipped}
+
+
+def test_describe_numeric_matches_python_statistics(spark):
+    import statistics
+
+    from staybook.operators import profiling
+
+    values = [0, 3, 3, 7, 12, 40, 41, 90, 365]
+    df = spark.createDataFrame([(v,) for v in values] + [(None,)], "length_of_stay long")
+    r = profiling.describe_numeric(df, "length_of_stay").first()
+    q = statistics.quantiles(values, n=4, method="inclusive")
+    assert (r["count"], r["min"], r["max"]) == (9, 0, 365)
+    assert abs(r["mean"] - statistics.mean(values)) < 1e-9
+    assert abs(r["std"] - statistics.stdev(values)) < 1e-9
+    assert [r.p25, r.p50, r.p75] == pytest.approx(q)
