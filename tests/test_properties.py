@@ -59,3 +59,33 @@ def test_csv_fields_round_trip_generated_lines(spark):
         if fields == [""]:
             continue  # a single empty field writes an empty line, which readers treat as blank
         assert got[k] == fields, (line, fields, got[k])
+
+
+def test_approximate_threshold_rank_is_within_error(spark):
+    import math
+
+    from staybook.operators import analyses
+
+    si, so = silver(spark)
+    stays = pairing.animal_stays(si, so)
+    row = analyses.stay_percentile_approx(stays, 0.95, 0.01).first()
+    lengths = sorted(r[0] for r in stays.select("length_of_stay").collect())
+    n = len(lengths)
+    ranks = [i + 1 for i, v in enumerate(lengths) if v == row.threshold]
+    target = math.ceil(0.95 * n)
+    assert row.stays == n and ranks
+    assert min(abs(r - target) for r in ranks) <= 0.01 * n
+
+
+def test_distinct_estimate_within_two_percent(spark):
+    from staybook.operators import analyses
+    from staybook.sources.logs import read_raw_logs
+
+    i, o = read_raw_logs(spark, data_dir("sf0.1"))
+    ids = i.select("animal_id").unionByName(o.select("animal_id"))
+    exact = ids.agg(F.count_distinct("animal_id")).first()[0]
+    estimate = analyses.distinct_estimate(ids, "animal_id", exact_below=0).first()[0]
+    assert abs(estimate - exact) <= 0.02 * exact
+    few = ids.orderBy(F.col("animal_id").asc_nulls_last()).limit(500)
+    small = analyses.distinct_estimate(few, "animal_id").first()[0]
+    assert small == few.agg(F.count_distinct("animal_id")).first()[0]
