@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import os
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staybook.llm import decontamination, near_duplicates
+from staybook.llm import decontamination, language_id, near_duplicates, quality_rules, url_filter, web_archives
+from staybook.llm import piece_tokens as tokens
 from staybook.llm import repeated_passages as repeats
+from staybook.session import checkpoint_root
 
 
 def read(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
@@ -37,3 +42,61 @@ def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
     """What is left of each document without passages of 50 words that an earlier document has."""
     found = repeats.remove_repeated_passages(read(spark, source_dir, "documents"))
     return found.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"), F.size("removed").alias("n_passages"))
+
+
+#: Hosts and paths that are always taken or always left out.
+URL_RULES = [
+    ("allow", "org", "/"),
+    ("block", "example.org", "/es/"),
+    ("block", "example.org", "/en/1"),
+    ("allow", "com", "/fr/"),
+    ("block", "com", "/de/"),
+]
+
+
+def url_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Which pages to take by their URL: by rule where one fits, else by likeness to the URLs that rules decide."""
+    return url_filter.filter_urls(read(spark, source_dir, "pages"), URL_RULES)
+
+
+def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Text statistics of each document, and whether it passes the rules learned from labelled documents."""
+    documents = read(spark, source_dir, "documents")
+    rules = quality_rules.learn_from_labels(documents, read(spark, source_dir, "labels"))
+    return quality_rules.judge_documents(documents, rules)
+
+
+def piece_tokens(spark: SparkSession, source_dir: str, model_path: str | None = None) -> DataFrame:
+    """Digests of each document's token ids and of the text they decode to, to verify a tokenised corpus."""
+    path = model_path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    model = tokens.load_model(path)
+    encoded = tokens.encode_texts(read(spark, source_dir, "documents").select("doc_id", "text"), model).select("doc_id", "ids")
+    return tokens.decode_ids(encoded, model).select(
+        "doc_id",
+        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def archived_pages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Archives all pages, reads the archives back, and reports how each page was stored."""
+    path = f"{checkpoint_root(spark)}/archives-{uuid.uuid4()}"
+    web_archives.write_archives(read(spark, source_dir, "pages"), path)
+    captures = web_archives.assemble_captures(web_archives.read_records(spark, path))
+    return captures.select(
+        web_archives.page_number(F.col("response.record_id")).alias("page_id"),
+        "response.payload_bytes",
+        "response.payload_digest",
+        "response.record_type",
+        web_archives.page_number(F.col("response.refers_to")).alias("refers_to"),
+        "response.url",
+    )
+
+
+def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The language of each document, learned from two thirds of the labelled ones; the rest can test it."""
+    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(3)) == 1
+    documents = read(spark, source_dir, "documents").withColumn("held_out", F.coalesce(held_out, F.lit(False)))
+    model = language_id.train(documents.filter("NOT held_out"))
+    return language_id.identify_languages(documents.select("doc_id", "held_out", "text"), model).drop("text")
