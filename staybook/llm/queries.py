@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staybook.llm import decontamination, language_id, near_duplicates, quality_rules, url_filter, web_archives
+from staybook.llm import decontamination, language_id, near_duplicates, page_text, quality_rules, url_filter, web_archives
 from staybook.llm import piece_tokens as tokens
 from staybook.llm import repeated_passages as repeats
 from staybook.session import checkpoint_root
@@ -100,3 +100,8 @@ def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
     documents = read(spark, source_dir, "documents").withColumn("held_out", F.coalesce(held_out, F.lit(False)))
     model = language_id.train(documents.filter("NOT held_out"))
     return language_id.identify_languages(documents.select("doc_id", "held_out", "text"), model).drop("text")
+
+
+def page_main_text(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The main text of each web page, without what surrounds it."""
+    return page_text.extract_main_text(read(spark, source_dir, "pages")).select("page_id", "url", "text", "n_chars")
