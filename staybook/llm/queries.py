@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staybook.llm import decontamination, language_id, near_duplicates, page_text, quality_rules, url_filter, web_archives
+from staybook.llm import decontamination, language_id, near_duplicates, page_text, quality_rules, text_model, url_filter, web_archives
 from staybook.llm import piece_tokens as tokens
 from staybook.llm import repeated_passages as repeats
 from staybook.session import checkpoint_root
@@ -40,7 +40,7 @@ def near_duplicate_groups(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
     """What is left of each document without passages of 50 words that an earlier document has."""
-    found = repeats.remove_repeated_passages(read(spark, source_dir, "documents"))
+    found = repeats.remove_repeated_passages(read(spark, source_dir, "documents").select("doc_id", "text"))
     return found.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"), F.size("removed").alias("n_passages"))
 
 
@@ -105,3 +105,10 @@ def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
 def page_main_text(spark: SparkSession, source_dir: str) -> DataFrame:
     """The main text of each web page, without what surrounds it."""
     return page_text.extract_main_text(read(spark, source_dir, "pages")).select("page_id", "url", "text", "n_chars")
+
+
+def text_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How likely each document's text is under a language model of the corpus; a seventh is held out of training."""
+    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(7)) == 2
+    documents = read(spark, source_dir, "documents").select("doc_id", "text", F.coalesce(held_out, F.lit(False)).alias("held_out"))
+    return text_model.score_texts(documents, documents.filter("NOT held_out"))

@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from staybook.llm.textmap import with_text_columns
 from staybook.llm.wordscan import SPACES, Words, alphabet, mix, runs, scan
@@ -97,15 +98,17 @@ def _expand(starts: np.ndarray, sizes: np.ndarray, limit: int) -> np.ndarray:
     return np.unique(at[at < limit])
 
 
-def _without(window: int):
+def _without(window: int, keep_layout: bool):
     """Drops the words that the repeated windows of each text cover."""
+    kind = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
 
     def run(batches):
         for batch in batches:
             texts, repeated = batch.column("text"), batch.column("repeated")
             totals, removed, kept, spans = [], [], [], []
             for k in range(batch.num_rows):
-                words = (texts[k].as_py() or "").encode().split()
+                text = texts[k].as_py()
+                words = (text or "").encode().split()
                 gone = np.zeros(len(words) + 1, np.int64)
                 if repeated[k].is_valid:
                     found = repeated[k].values
@@ -120,25 +123,27 @@ def _without(window: int):
                     last = end
                 totals.append(len(words))
                 removed.append(int(covered.sum()))
-                kept.append(b" ".join(keep + words[last:]).decode())
+                kept.append(text if keep_layout and not edges else b" ".join(keep + words[last:]).decode())
                 spans.append([{"start": start, "end": end} for start, end in edges])
-            kind = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
-            out = [pa.array(totals, pa.int64()), pa.array(removed, pa.int64()), pa.array(kept, pa.string()), pa.array(spans, kind)]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *out], ["doc_id", "n_words", "n_removed", "text", "removed"])
+            out = {"text": pa.array(kept, pa.string()), "n_words": pa.array(totals, pa.int64()), "n_removed": pa.array(removed, pa.int64()), "removed": pa.array(spans, kind)}
+            others = {name: c for name, c in zip(batch.schema.names, batch.columns) if name not in ("text", "repeated")}
+            yield pa.RecordBatch.from_pydict(others | out)
 
     return run
 
 
-def remove_repeated_passages(documents: DataFrame, window: int = WINDOW) -> DataFrame:
+def remove_repeated_passages(documents: DataFrame, window: int = WINDOW, keep_layout: bool = False) -> DataFrame:
     """Removes every word that stands in a passage of `window` words which also starts in an earlier document.
 
     Earlier means a lower `doc_id`; passages are judged on the texts as given.
-    Returns `doc_id`, `n_words`, `n_removed`, the remaining words as `text`,
-    joined by one space, and the `removed` spans, counted in words. Texts with
+    Replaces `text` by the remaining words, joined by one space, and adds
+    `n_words`, `n_removed` and the `removed` spans, counted in words. With
+    `keep_layout`, texts that lose nothing stay exactly as they are. Texts with
     fewer words than a window, and nulls, lose nothing; neither do rows without
     a doc_id, which have no place in the order.
     """
-    documents = documents.select(F.col("doc_id").cast("long"), "text")
+    everything = documents.drop("n_words", "n_removed", "removed", "repeated").withColumn("doc_id", F.col("doc_id").cast("long"))
+    documents = everything.select("doc_id", "text")
     parsed = with_text_columns(documents, "text", lambda texts: [pa.nulls(len(texts), pa.string()), *phrases(texts, window, min(MARK, window))], f"text string, phrases array<{PHRASE}>")
     found = parsed.filter("doc_id IS NOT NULL").select("doc_id", F.explode("phrases").alias("phrase")).select("doc_id", "phrase.*")
 
@@ -157,5 +162,7 @@ def remove_repeated_passages(documents: DataFrame, window: int = WINDOW) -> Data
     more = windows.join(firsts, "hash").filter("first < doc_id").select("doc_id", "start", F.lit(1).alias("size"))
 
     spans = repeated.union(more).groupBy("doc_id").agg(F.collect_list(F.struct("start", "size")).alias("repeated"))
-    kept = "doc_id long, n_words long, n_removed long, text string, removed array<struct<start: int, end: int>>"
-    return documents.join(spans, "doc_id", "left").mapInArrow(_without(window), kept)
+    kept = [f for f in everything.schema if f.name not in ("doc_id", "text")]
+    added = T.StructType.fromDDL("text string, n_words long, n_removed long, removed array<struct<start: int, end: int>>")
+    schema = T.StructType([T.StructField("doc_id", T.LongType()), *kept, *added])
+    return everything.join(spans, "doc_id", "left").mapInArrow(_without(window, keep_layout), schema)
