@@ -7,9 +7,6 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-#: Words are runs of anything but ASCII white space.
-WORD = r"[^\x20\x09-\x0D]+"
-
 
 def bind(value: Column, use: Callable[[Column], Column]) -> Column:
     """`use(value)`, with the value computed once however often it is used."""

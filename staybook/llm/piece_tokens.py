@@ -2,29 +2,25 @@
 
 A text is first normalised by the model's character map: at every place the
 longest listed prefix is replaced, and each byte written remembers the byte it
-came from. Merging then runs word by word, since no piece of such a model
-reaches over the start of a word, and words repeat. The offsets of a piece in
-the normalised text lead back to its bytes in the original.
+came from. The sentencepiece library merges the normalised text into pieces, and
+each piece's place there leads back to its bytes in the original.
 """
 
 from __future__ import annotations
 
 import codecs
-import heapq
-import re
-from functools import cached_property, lru_cache
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from sentencepiece import SentencePieceProcessor
 from sentencepiece import sentencepiece_model_pb2 as proto
 
 from staybook.llm.textmap import with_text_columns
 
 SPACE = "▁"
 PIECE = proto.ModelProto.SentencePiece
-#: Words whose pieces a task remembers.
-REMEMBERED = 1 << 17
 
 
 class CharacterMap:
@@ -67,20 +63,19 @@ class PieceModel:
         if trainer.model_type != trainer.BPE or kinds & {PIECE.USER_DEFINED, PIECE.UNUSED} or trainer.treat_whitespace_as_suffix:
             raise ValueError("Only BPE models with plain pieces and leading word marks are supported")
         self.map = CharacterMap(self.spec.precompiled_charsmap)
-        self.merges = {p.piece: (-p.score, k) for k, p in enumerate(model.pieces) if p.type == PIECE.NORMAL}
-        self.bytes = {int(p.piece[3:5], 16): k for k, p in enumerate(model.pieces) if p.type == PIECE.BYTE}
-        self.begin, self.end, self.unknown = trainer.bos_id, trainer.eos_id, trainer.unk_id
+        self.sizes = np.array([len(p.piece.encode()) if p.type == PIECE.NORMAL else 0 for p in model.pieces])
+        self.values = np.array([int(p.piece[3:5], 16) if p.type == PIECE.BYTE else -1 for p in model.pieces])
+        self.unknown = trainer.unk_id
+        self.begin, self.end = trainer.bos_id, trainer.eos_id
         shown = {PIECE.CONTROL: lambda p: b"", PIECE.UNKNOWN: lambda p: trainer.unk_surface.encode(), PIECE.BYTE: lambda p: bytes([int(p.piece[3:5], 16)])}
         self.shown = [shown.get(p.type, lambda p: p.piece.replace(SPACE, " ").encode())(p) for p in model.pieces]
         self.marked = {k for k, p in enumerate(model.pieces) if p.type == PIECE.NORMAL and p.piece[0] == SPACE}
         self.control = {k for k, p in enumerate(model.pieces) if p.type == PIECE.CONTROL}
-        whole = any(SPACE in p.lstrip(SPACE) for p in self.merges)
-        line = "" if any("\n" in p for p in self.merges) else "\n"
-        self.words = re.compile(".+" if whole else f"{SPACE}*[^{SPACE}{line}]+|{SPACE}+|\n", re.DOTALL)
-
-    @cached_property
-    def pieces(self):
-        return lru_cache(REMEMBERED)(self._pieces)
+        # The merger gets texts that are normalised and marked already.
+        plain = proto.ModelProto.FromString(serialised)
+        plain.normalizer_spec.precompiled_charsmap = b""
+        plain.normalizer_spec.add_dummy_prefix = plain.normalizer_spec.remove_extra_whitespaces = False
+        self.merger = SentencePieceProcessor(model_proto=plain.SerializeToString())
 
     def normalise(self, text: str) -> tuple[str, np.ndarray]:
         """The text as the model sees it, and for each of its bytes, and its end, the original byte."""
@@ -116,45 +111,22 @@ class PieceModel:
         source = np.repeat([start for _, start in steps], [len(new) for new, _ in steps]).astype(np.int64)
         return b"".join(new for new, _ in steps).decode(), np.r_[source, end]
 
-    def _pieces(self, word: str) -> bytes:
-        """Ids of one word's pieces, each followed by its number of bytes, as 32-bit integers."""
-        parts, merges = list(word), self.merges
-        after, before = list(range(1, len(parts) + 1)), list(range(-1, len(parts) - 1))
-        queue = [(*merges[pair], k, pair) for k, pair in enumerate(map("".join, zip(parts, parts[1:]))) if pair in merges]
-        queue = [(score, k, pair) for score, _, k, pair in queue]
-        heapq.heapify(queue)
-        while queue:
-            _, k, pair = heapq.heappop(queue)
-            right = after[k]
-            if parts[k] is None or right >= len(parts) or parts[k] + parts[right] != pair:
-                continue
-            parts[k], parts[right], after[k] = pair, None, after[right]
-            if after[k] < len(parts):
-                before[after[k]] = k
-                if (new := pair + parts[after[k]]) in merges:
-                    heapq.heappush(queue, (merges[new][0], k, new))
-            if before[k] >= 0 and (new := parts[before[k]] + pair) in merges:
-                heapq.heappush(queue, (merges[new][0], before[k], new))
-        out = []
-        for part in parts:
-            if part in merges:
-                out += merges[part][1], len(part.encode())
-            elif part is not None and self.bytes:
-                data = part.encode()
-                for k, byte in enumerate(data, 1):
-                    out += self.bytes[byte], len(data) * (k == len(data))
-            elif part is not None and out[-2:-1] == [self.unknown]:
-                out[-1] += len(part.encode())
-            elif part is not None:
-                out += self.unknown, len(part.encode())
-        return np.array(out, "<u4").tobytes()
+    def _sizes(self, normal: str, ids: np.ndarray) -> np.ndarray:
+        """Bytes of the normalised text that each id stands for; of a character's byte ids, the last one has all."""
+        if self.unknown in ids:
+            return np.array([p.end - p.begin for p in self.merger.encode(normal, return_type="proto").pieces], np.int64)
+        sizes, values = self.sizes[ids], self.values[ids]
+        first = np.flatnonzero((values >= 0) & (values & 0xC0 != 0x80))
+        length = 1 + (values[first] >= 0xC0) + (values[first] >= 0xE0) + (values[first] >= 0xF0)
+        sizes[first + length - 1] = length
+        return sizes
 
     def encode(self, text: str) -> tuple[np.ndarray, np.ndarray]:
         """Ids with the begin and end ids, and the original bytes where each of them starts, then the end."""
         normal, source = self.normalise(text)
-        found = np.frombuffer(b"".join(map(self.pieces, self.words.findall(normal))), "<u4").reshape(-1, 2)
-        bounds = source[np.r_[0, np.cumsum(found[:, 1], dtype=np.int64)]]
-        ids = np.concatenate([[self.begin], found[:, 0], [self.end]]).astype("<u4")
+        found = np.array(self.merger.encode(normal), np.int64)
+        bounds = source[np.r_[0, np.cumsum(self._sizes(normal, found))]]
+        ids = np.concatenate([[self.begin], found, [self.end]]).astype("<u4")
         return ids, np.concatenate([bounds[:1], bounds, bounds[-1:]]).astype("<u4")
 
     def decode(self, ids: list[int]) -> str:

@@ -14,7 +14,7 @@ from math import log2
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staybook.llm.columns import WORD, bind
+from staybook.llm.columns import bind
 
 WINDOW = 8
 SYMBOLS = "#*$%&|<>"
@@ -25,7 +25,7 @@ FEATURES = ("n_words", "word_length", "symbols", "capitals", "repeated_lines", "
 
 
 def _repeated_words(words: Column) -> Column:
-    """Words inside runs of WINDOW words that the text has more than once."""
+    """Words, given as hashes, inside runs of WINDOW words that the text has more than once."""
 
     def covered(hashes: Column) -> Column:
         places = F.sort_array(F.transform(hashes, lambda h, k: F.struct(h.alias("hash"), k.alias("at"))))
@@ -61,7 +61,8 @@ def text_statistics(text: Column) -> Column:
         without(CAPITALS).cast("long").alias("n_capitals"),
         F.size(F.array_distinct(words)).cast("long").alias("n_distinct_words"),
     )
-    return bind(F.regexp_extract_all(text, F.lit(WORD), F.lit(0)), counts)
+    spaced = F.split(F.translate(text, "\t\n\x0b\f\r", "     "), " ")
+    return bind(F.transform(F.filter(spaced, lambda word: word != ""), lambda word: F.xxhash64(word)), counts)
 
 
 def features() -> dict[str, Column]:

@@ -83,7 +83,7 @@ def _gradient(weights):
                 part = contexts[:, start : start + _TOKENS]
                 chances = np.ascontiguousarray(_class_chances(weights.value, part).T)
                 for rows in part:
-                    np.add.at(met, rows * CLASSES + classes[start : start + _TOKENS], 1)
+                    met += np.bincount(rows * CLASSES + classes[start : start + _TOKENS], minlength=len(met))
                     for k in range(CLASSES):
                         expected[k] += np.bincount(rows, chances[k], ROWS)
         sums = np.stack([met.reshape(ROWS, CLASSES), expected.T]).astype(np.float32)
@@ -185,10 +185,10 @@ def score_texts(documents: DataFrame, training: DataFrame) -> DataFrame:
             found = tokens(batch.column(1))
             row = np.repeat(np.arange(batch.num_rows), np.diff(found.first))
             others = _lookup(found.hashes, frequent.value) == 0
-            pairs = np.rec.fromarrays([np.r_[row[others], np.arange(batch.num_rows)], np.r_[found.hashes[others], np.zeros(batch.num_rows, np.uint64)]])
-            pairs, times = np.unique(pairs, return_counts=True)
-            ids = batch.column(0).take(pa.array(pairs.f0))
-            yield pa.RecordBatch.from_arrays([ids, pa.array(pairs.f1.view(np.int64)), pa.array(times, pa.int32())], ["doc_id", "token", "times"])
+            row, token = np.r_[row[others], np.arange(batch.num_rows)], np.r_[found.hashes[others], np.zeros(batch.num_rows, np.uint64)]
+            _, at, times = np.unique(mix(token ^ mix(row.astype(np.uint64))), return_index=True, return_counts=True)
+            ids = batch.column(0).take(pa.array(row[at]))
+            yield pa.RecordBatch.from_arrays([ids, pa.array(token[at].view(np.int64)), pa.array(times, pa.int32())], ["doc_id", "token", "times"])
 
     scored = with_text_columns(documents, "text", lambda t: [pa.nulls(len(t), pa.string()), *contexts(t)], "text string, n_tokens long, n_known long, counted double, placed double")
     tail = counts.filter(F.col("n") < max(1, total / FREQUENT))
