@@ -63,13 +63,9 @@ def seasonal_lift(outcomes: DataFrame, month: int = 12, date_col: str = "outcome
     ).orderBy("year")
 
 
-def distinct_estimate(df: DataFrame, col: str, rsd: float = 0.007, exact_below: int = 10_000) -> DataFrame:
-    """distinct_animals: a HyperLogLog++ estimate of the distinct non-null
-    values (relative standard deviation ``rsd``; the default 0.007 uses 2^15
-    registers, so a 2% bound lies beyond three standard deviations), replaced
-    by the exact count when the estimate is below ``exact_below``, where an
-    exact pass is cheap."""
-    est = df.agg(F.approx_count_distinct(col, rsd).alias("n")).first()["n"]
-    if est < exact_below:
-        return df.agg(F.count_distinct(col).cast("long").alias("distinct_animals"))
-    return df.sparkSession.createDataFrame([(int(est),)], "distinct_animals long")
+def distinct_estimate(df: DataFrame, col: str, log_entries: int = 16) -> DataFrame:
+    """distinct_animals: an estimate of the distinct non-null values from one
+    mergeable theta sketch.  It is exact up to about 2^log_entries values and
+    has a relative standard error of 2^(-log_entries / 2) beyond (0.4% at 16)."""
+    sketch = F.theta_sketch_agg(col, log_entries)
+    return df.agg(F.round(F.theta_sketch_estimate(sketch)).cast("long").alias("distinct_animals"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from staybook.operators import sampling
 from staybook.sources.logs import read_log, read_raw_logs
 from staybook.sources.tables import csv_export_sorted as write_sorted_csv
-from staybook.sources.tables import read_csv_text, replace_table, table_path
+from staybook.sources.tables import new_version, read_csv_text, replace_table, table_path
 from staybook.shelter import SAMPLE_SEED, SAMPLE_SIZE
 
 HISTORY_COLUMNS = ("animal_id", "name", "datetime", "animal_type", "breed", "color", "event_type", "age_text")
@@ -30,7 +30,7 @@ def export_and_read(df: DataFrame, name: str) -> DataFrame:
     """Export ``df`` as a headed CSV ordered by animal_id then datetime, and read
     it back as text in file order (part files in name order, rows in sort order)."""
     spark = df.sparkSession
-    path = table_path(spark, f"exports/{name}")
+    path = new_version(table_path(spark, f"exports/{name}"))
     write_sorted_csv(df, path, EXPORT_ORDER)
     back = read_csv_text(spark, path)
     return back.orderBy(

@@ -1,12 +1,17 @@
 """Named tables and CSV exports.
 
-A named table is a Parquet folder under the session's table root.  Replacing a
-table overwrites the folder as a whole, so a rerun, or a rerun after a stop
-part-way, leaves exactly one copy of the rows.
+A named table is a folder under the session's table root that holds one
+sub-folder per version.  Replacing a table writes a new version beside the old
+ones; it counts once its files are complete.  Results read from an earlier
+version stay readable, several jobs may replace a table at once, and a write
+that stops part-way leaves the table as it was.  Old versions are left to the
+storage's own retention rules.
 """
 
 from __future__ import annotations
 
+import time
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,21 +26,44 @@ def table_path(spark: SparkSession, name: str) -> str:
     return f"{warehouse_root(spark)}/{name}"
 
 
+def new_version(folder: str) -> str:
+    """A path for the next version of the table in ``folder``; later ones sort higher."""
+    return f"{folder}/version-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
+def latest_version(spark: SparkSession, folder: str) -> str | None:
+    """The newest complete version of the table in ``folder``, in any store Spark can reach."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    store = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not store.exists(path):
+        return None
+    names = sorted((f.getPath().getName() for f in store.listStatus(path)), reverse=True)
+    marker = lambda name: spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/{name}/_SUCCESS")
+    return next((f"{folder}/{n}" for n in names if n.startswith("version-") and store.exists(marker(n))), None)
+
+
 def replace_table(df: DataFrame, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write ``df`` as table ``name``, replacing any earlier version, and return
     the table read back (registered as a temporary view of the same name)."""
     spark = df.sparkSession
-    path = table_path(spark, name)
-    writer = df.write.mode("overwrite")
+    path = new_version(table_path(spark, name))
+    writer = df.write
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return read_table(spark, name)
+    return _registered(spark, name, path)
 
 
 def read_table(spark: SparkSession, name: str) -> DataFrame:
     """Read table ``name`` and register it as a temporary view."""
-    table = spark.read.parquet(table_path(spark, name))
+    path = latest_version(spark, table_path(spark, name))
+    if path is None:
+        raise FileNotFoundError(f"Table {name} has no complete version")
+    return _registered(spark, name, path)
+
+
+def _registered(spark: SparkSession, name: str, path: str) -> DataFrame:
+    table = spark.read.parquet(path)
     table.createOrReplaceTempView(name)
     return table
 

@@ -24,12 +24,12 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
 
 from staybook.functions.dates import month_start
 from staybook.functions.nulls import null_tokens_to_null
 from staybook.operators import cleaning, pairing
 from staybook.session import checkpoint_root, warehouse_root
+from staybook.sources.tables import latest_version, new_version
 
 
 def _stream(spark: SparkSession, path: str, max_files: int | None) -> DataFrame:
@@ -58,19 +58,19 @@ def _run(query_df: DataFrame, sink, checkpoint: str, available_now: bool, out: s
     q = writer.start()
     if available_now:
         q.awaitTermination()
-        if not _exists(query_df.sparkSession, out):
+        spark = query_df.sparkSession
+        if latest_version(spark, out) is None:
+            if _has_files(spark, f"{checkpoint}/commits"):
+                raise RuntimeError(f"The result in {out} is lost; remove {checkpoint} to build it again")
             # no batch has run yet (the sources hold no files): publish the
             # empty result, as an empty batch would
-            spark = query_df.sparkSession
             sink(spark.createDataFrame([], query_df.schema), -1)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except AnalysisException:
-        return False
+def _has_files(spark: SparkSession, folder: str) -> bool:
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    store = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    return store.exists(path) and len(store.listStatus(path)) > 0
 
 
 def capacity_from_monthly(monthly: DataFrame) -> DataFrame:
@@ -113,10 +113,10 @@ def capacity_stream(
     )
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        capacity_from_monthly(batch).write.mode("overwrite").parquet(out)
+        capacity_from_monthly(batch).write.parquet(new_version(out))
 
     _run(monthly, sink, checkpoint, available_now, out)
-    return spark.read.parquet(out).orderBy(F.col("month").asc_nulls_last())
+    return spark.read.parquet(latest_version(spark, out)).orderBy(F.col("month").asc_nulls_last())
 
 
 def stay_stream(
@@ -130,10 +130,10 @@ def stay_stream(
     days = pairing.day_summaries(si, so)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        pairing.pair_days(batch).write.mode("overwrite").parquet(out)
+        pairing.pair_days(batch).write.parquet(new_version(out))
 
     _run(days, sink, checkpoint, available_now, out)
-    return spark.read.parquet(out)
+    return spark.read.parquet(latest_version(spark, out))
 
 
 def _log_glob(source_dir: str, name: str) -> str:

@@ -84,8 +84,17 @@ DATASETS = ("sf0.01", "odd")
 
 
 @pytest.fixture(scope="module")
-def connections():
-    return {name: duckdb_with_views(data_dir(name)) for name in DATASETS}
+def connections(spark, scratch):
+    """DuckDB with the raw tables and, as Spark makes them, the cleaned logs and stays."""
+    layered = {"cleaned_intakes": layers.silver_intakes, "cleaned_outcomes": layers.silver_outcomes, "paired_stays": layers.animal_stays}
+    out = {}
+    for name in DATASETS:
+        out[name] = duckdb_with_views(data_dir(name))
+        for view, job in layered.items():
+            path = f"{scratch}/{name}-{view}"
+            job(spark, data_dir(name)).write.parquet(path)
+            out[name].execute(f"CREATE VIEW {view} AS SELECT * FROM read_parquet('{path}/*.parquet')")
+    return out
 
 
 def test_every_statement_has_a_job():
