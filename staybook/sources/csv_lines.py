@@ -22,8 +22,8 @@ from staybook.shelter import NULL_TOKENS
 # One CSV field followed by its comma: either a quoted field (inner quotes
 # doubled) or a run of non-comma characters.  Lines get one comma appended, so
 # every field, the last and empty ones included, ends in a comma and no match
-# is ever empty.
-FIELD_PATTERN = r'("(?:[^"]|"")*"|[^,]*),'
+# is ever empty.  Quoted text is matched without backtracking, however long it is.
+FIELD_PATTERN = r'("[^"]*+(?:""[^"]*+)*+"|[^,]*),'
 
 # File name prefixes of the two export kinds and the bronze table each loads.
 EXPORT_KINDS = (("intakes_export_", "bronze_intakes"), ("outcomes_export_", "bronze_outcomes"))

@@ -84,7 +84,7 @@ def test_distinct_estimate_within_two_percent(spark):
     i, o = read_raw_logs(spark, data_dir("sf0.1"))
     ids = i.select("animal_id").unionByName(o.select("animal_id"))
     exact = ids.agg(F.count_distinct("animal_id")).first()[0]
-    estimate = analyses.distinct_estimate(ids, "animal_id", exact_below=0).first()[0]
+    estimate = analyses.distinct_estimate(ids, "animal_id").first()[0]
     assert abs(estimate - exact) <= 0.02 * exact
     few = ids.orderBy(F.col("animal_id").asc_nulls_last()).limit(500)
     small = analyses.distinct_estimate(few, "animal_id").first()[0]

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-import pytest
-from pyspark.sql import functions as F
-
-from staybook.sources.csv_lines import csv_scan_raw, file_row_counts, load_bronze
 import os
 import tempfile
 
+import pytest
+from pyspark.sql import functions as F
+
+from staybook.sources.csv_lines import FIELD_PATTERN, csv_scan_raw, file_row_counts, load_bronze
 from staybook.sources.tables import csv_export_sorted, read_csv_text, read_raw_csv, replace_table, table_path
 
 LINE_SCHEMA = "line_id long, file_name string, line_no long, line string"
@@ -96,3 +96,10 @@ def test_read_raw_csv_files(spark):
     rows = sorted(map(tuple, read_raw_csv(spark, folder).collect()))
     assert rows == [("A1", 'Bean "B"', "Lab, Mix"), ("A2", None, "  Pug "), ("A3", None, None)]
     assert read_raw_csv(spark, folder).dtypes == [("animal_id", "string"), ("name", "string"), ("breed", "string")]
+
+
+def test_long_quoted_field_is_one_field(spark):
+    long = '"' + 'a,""b' * 20_000 + '"'
+    line = spark.createDataFrame([(f"x,{long},y,",)], "line string")
+    found = line.select(F.regexp_extract_all("line", F.lit(FIELD_PATTERN), F.lit(1))).first()[0]
+    assert found == ["x", long, "y"]
