@@ -10,9 +10,11 @@ def parse_event_date(text: Column, pattern: str, strict: bool = True) -> Column:
     """Calendar date of a timestamp text in ``pattern``; null stays null.
 
     With ``strict`` any other text fails the job, independent of the session's
-    ANSI setting; otherwise it gives null.
+    ANSI setting; otherwise it gives null.  Text of another length than the
+    pattern, such as one with fewer fraction digits, does not match.
     """
-    parsed = F.try_to_timestamp(text, F.lit(pattern))
+    size = len(pattern.replace("'", ""))
+    parsed = F.when(F.length(text) == size, F.try_to_timestamp(text, F.lit(pattern)))
     day = parsed.cast("date")
     if not strict:
         return day

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staybook.functions.ages import age_group, age_to_days
@@ -21,51 +23,84 @@ SILVER_OUTCOME_COLUMNS = (
     "breed_standardized", "age_group", "outcome_date", "date_of_birth",
 )
 
+# Columns worked out from the others of the same row.
+DERIVED_COLUMNS = ("breed_cleaned", "age_in_days", "breed_standardized", "age_group")
+
 
 def dedup_events(df: DataFrame) -> DataFrame:
-    """Remove identical rows (nulls equal to nulls).  Applied after projection
-    and date truncation, so rows differing only in time of day merge; rows are
+    """Remove identical rows (nulls equal to nulls).  Applied after times
+    become dates, so rows differing only in time of day merge; rows are
     never merged on the id alone."""
     return df.distinct()
 
 
-def _derived(age_col: str) -> dict:
+def _sources(bronze: DataFrame, columns: Sequence[str], dates: dict[str, Column], *more: Column) -> DataFrame:
+    """The silver columns that come straight from the log, with its times as dates."""
+    return bronze.select(*[dates.get(c, F.col(c)).alias(c) for c in columns if c not in DERIVED_COLUMNS], *more)
+
+
+def _derive(events: DataFrame, columns: Sequence[str], age_col: str) -> DataFrame:
+    """Silver columns in order, the breed and age columns worked out from the others."""
     cleaned = protect_label_tokens(F.col("breed"))
     days = age_to_days(F.col(age_col))
-    return {
-        "breed_cleaned": cleaned,
-        "age_in_days": days,
-        "breed_standardized": standardize_breed(cleaned),
-        "age_group": age_group(F.col("animal_type"), days),
+    values = (cleaned, days, standardize_breed(cleaned), age_group(F.col("animal_type"), days))
+    derived = dict(zip(DERIVED_COLUMNS, values))
+    return events.select(*[derived.get(c, F.col(c)).alias(c) for c in columns])
+
+
+def _intake_sources(bronze: DataFrame, time_pattern: str, *more: Column) -> DataFrame:
+    dates = {"intake_date": parse_event_date(F.col("datetime"), time_pattern)}
+    return _sources(bronze, SILVER_INTAKE_COLUMNS, dates, *more)
+
+
+def _outcome_sources(bronze: DataFrame, time_pattern: str, *more: Column) -> DataFrame:
+    dates = {
+        "outcome_date": parse_event_date(F.col("datetime"), time_pattern),
+        "date_of_birth": parse_event_date(F.col("date_of_birth"), time_pattern),
     }
+    return _sources(bronze, SILVER_OUTCOME_COLUMNS, dates, *more)
 
 
 def project_intakes(bronze: DataFrame, time_pattern: str = INTAKE_TIME_PATTERN) -> DataFrame:
     """Silver intake columns before de-duplication."""
-    derived = _derived("age_upon_intake")
-    derived["intake_date"] = parse_event_date(F.col("datetime"), time_pattern)
-    return bronze.select(
-        *[derived[c].alias(c) if c in derived else F.col(c) for c in SILVER_INTAKE_COLUMNS]
-    )
+    return _derive(_intake_sources(bronze, time_pattern), SILVER_INTAKE_COLUMNS, "age_upon_intake")
 
 
 def project_outcomes(bronze: DataFrame, time_pattern: str = OUTCOME_TIME_PATTERN) -> DataFrame:
     """Silver outcome columns before de-duplication."""
-    derived = _derived("age_upon_outcome")
-    derived["outcome_date"] = parse_event_date(F.col("datetime"), time_pattern)
-    derived["date_of_birth"] = parse_event_date(F.col("date_of_birth"), time_pattern)
-    return bronze.select(
-        *[derived[c].alias(c) if c in derived else F.col(c) for c in SILVER_OUTCOME_COLUMNS]
-    )
+    return _derive(_outcome_sources(bronze, time_pattern), SILVER_OUTCOME_COLUMNS, "age_upon_outcome")
 
 
 def silver_intakes(bronze: DataFrame) -> DataFrame:
     """Cleaned intakes: ten raw columns, breed_cleaned, age_in_days,
-    breed_standardized, age_group and intake_date; one row per distinct row."""
-    return dedup_events(project_intakes(bronze))
+    breed_standardized, age_group and intake_date; one row per distinct row.
+
+    Repeats merge before the derived columns are worked out: these follow from
+    the others, so the shuffle is narrower and fewer rows are parsed."""
+    events = dedup_events(_intake_sources(bronze, INTAKE_TIME_PATTERN))
+    return _derive(events, SILVER_INTAKE_COLUMNS, "age_upon_intake")
 
 
 def silver_outcomes(bronze: DataFrame) -> DataFrame:
     """Cleaned outcomes: nine raw columns, the derived breed and age columns,
     outcome_date and date_of_birth; one row per distinct row."""
-    return dedup_events(project_outcomes(bronze))
+    events = dedup_events(_outcome_sources(bronze, OUTCOME_TIME_PATTERN))
+    return _derive(events, SILVER_OUTCOME_COLUMNS, "age_upon_outcome")
+
+
+def timed_intakes(bronze: DataFrame) -> DataFrame:
+    """Cleaned intakes with intake_time, the earliest time among the log rows merged into each."""
+    time = F.col("datetime").try_cast("timestamp_ntz").alias("intake_time")
+    events = _first_times(_intake_sources(bronze, INTAKE_TIME_PATTERN, time), "intake_time")
+    return _derive(events, (*SILVER_INTAKE_COLUMNS, "intake_time"), "age_upon_intake")
+
+
+def timed_outcomes(bronze: DataFrame) -> DataFrame:
+    """Cleaned outcomes with outcome_time, the earliest time among the log rows merged into each."""
+    time = F.col("datetime").try_cast("timestamp_ntz").alias("outcome_time")
+    events = _first_times(_outcome_sources(bronze, OUTCOME_TIME_PATTERN, time), "outcome_time")
+    return _derive(events, (*SILVER_OUTCOME_COLUMNS, "outcome_time"), "age_upon_outcome")
+
+
+def _first_times(events: DataFrame, time: str) -> DataFrame:
+    return events.groupBy(*[c for c in events.columns if c != time]).agg(F.min(time).alias(time))

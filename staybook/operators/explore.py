@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from staybook.session import reliable_checkpoint
 from staybook.shelter import EXTREMES_DEFAULT, EXTREMES_MAX, EXTREMES_MIN, HISTOGRAM_BINS, RELIABLE_MIN_STAYS
 
 
@@ -20,24 +19,14 @@ def reliable_segments(metrics: DataFrame, animal_type: str = "Dog", min_stays: i
     ).orderBy(F.desc("adoption_rate"))
 
 
-def extremes_size(rows: int, n: int | None = None) -> int:
-    """Group size for :func:`adoption_extremes`: m = rows // 2; m itself when
-    m < 4, else ``n`` clamped to [3, min(12, m)], default min(8, m)."""
-    m = rows // 2
-    if m < 4:
-        return m
-    if n is None:
-        n = min(EXTREMES_DEFAULT, m)
-    return max(EXTREMES_MIN, min(n, EXTREMES_MAX, m))
-
-
 def adoption_extremes(segments: DataFrame, n: int | None = None) -> DataFrame:
     """Label the n highest-rate rows 'Most adoptable' and the n lowest 'Least
     adoptable' (never both); with n = 0 the zero or one row is 'Most adoptable'.
 
     Both ends come from one total order (rate descending, then breed), so ties
-    cannot make the groups overlap.  The group size follows
-    :func:`extremes_size` and is computed in the same pass from the row count.
+    cannot make the groups overlap.  With m half the row
+    count, the group size is m below 4, else ``n`` held between 3 and the smaller
+    of 12 and m (by default 8); it comes from the same pass.
     The input is one type's reliable segments, one row per breed, so the
     whole-table windows work on a small table.
     """
@@ -90,56 +79,36 @@ def long_stay_slice(
     )
 
 
-def histogram_range(lo, hi) -> tuple[float, float]:
-    """Range of an equal-width histogram: constant input widens by 0.5 each way
-    and empty input uses 0 to 1."""
-    if lo is None or hi is None:
-        return 0.0, 1.0
-    lo, hi = float(lo), float(hi)
-    if lo == hi:
-        return lo - 0.5, hi + 0.5
-    return lo, hi
+def stay_histogram(df: DataFrame, col: str = "length_of_stay", bins: int = HISTOGRAM_BINS) -> DataFrame:
+    """Equal-width histogram of whole numbers with empty bins kept: bin,
+    stay_days (left edge, rounded half to even), animals.
 
+    Edges are lo + i * (hi - lo) / bins; value v is in bin i when it is at or
+    above edge i and below the next, and hi is in the last bin.  Constant input
+    widens the range by 0.5 each way, empty input uses 0 to 1.
 
-def stay_histogram(df: DataFrame, col: str = "length_of_stay", bins: int = HISTOGRAM_BINS) -> DataFrame:
-    """Equal-width histogram with empty bins kept: bin, stay_days (left edge,
-    rounded half to even), animals.
-
-    Edges are e_i = i * step + lo with step = (hi - lo) / bins, the last edge
-    being hi; value v is in bin i when e_i <= v < e_(i+1), and hi is in the last
-    bin.  The bin is estimated arithmetically and corrected against the two
-    neighbouring edges, so boundary values land exactly as edge comparison
-    says.  Min and max come from one aggregate; counting is a grouped
-    aggregate with map-side combine; the input is checkpointed first so the
-    two passes do not recompute it.
+    One pass: rows are counted per length first, and the window that finds the
+    range reads that small table, one row per number of days.
     """
-    df = reliable_checkpoint(df.select(col))
-    stats = df.agg(F.min(col).alias("lo"), F.max(col).alias("hi")).first()
-    lo, hi = histogram_range(stats["lo"], stats["hi"])
-    step = (hi - lo) / bins
-    v = F.col(col).cast("double")
-
-    def edge(i):
-        return F.when(i >= bins, F.lit(hi)).otherwise(i.cast("double") * F.lit(step) + F.lit(lo))
-
-    guess = F.floor((v - F.lit(lo)) * F.lit(bins / (hi - lo))).cast("int")
-    guess = F.least(F.greatest(guess, F.lit(0)), F.lit(bins - 1))
-    fixed = F.when(v < edge(guess), guess - 1).when(
-        (v >= edge(guess + 1)) & (guess < bins - 1), guess + 1
-    ).otherwise(guess)
-    fixed = F.least(F.greatest(fixed, F.lit(0)), F.lit(bins - 1))
-    counts = df.where(F.col(col).isNotNull()).groupBy(fixed.alias("bin")).agg(F.count("*").alias("animals"))
-    spark = df.sparkSession
-    all_bins = spark.range(bins).select(F.col("id").cast("int").alias("bin"))
-    return (
-        all_bins.join(counts, "bin", "left")
-        .select(
-            "bin",
-            F.bround(edge(F.col("bin")), 0).cast("long").alias("stay_days"),
-            F.coalesce(F.col("animals"), F.lit(0)).cast("long").alias("animals"),
-        )
-        .orderBy("bin")
+    lengths = df.where(F.col(col).isNotNull()).groupBy(F.col(col).cast("double").alias("v")).agg(F.count("*").alias("n"))
+    everything = W.partitionBy()
+    low, high = F.min("v").over(everything), F.max("v").over(everything)
+    widen = F.when(low == high, 0.5).otherwise(0.0)
+    ranged = lengths.select("v", "n", (low - widen).alias("lo"), (high + widen).alias("hi"))
+    place = F.floor((F.col("v") - F.col("lo")) * bins / (F.col("hi") - F.col("lo"))).cast("int")
+    filled = ranged.groupBy(F.least(place, F.lit(bins - 1)).alias("bin"), "lo", "hi").agg(F.sum("n").alias("n"))
+    whole = filled.agg(
+        F.coalesce(F.first("lo"), F.lit(0.0)).alias("lo"),
+        F.coalesce(F.first("hi"), F.lit(1.0)).alias("hi"),
+        F.map_from_entries(F.collect_list(F.struct("bin", "n"))).alias("counts"),
     )
+    each = whole.select("*", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("bin"))
+    edge = F.col("lo") + F.col("bin") * (F.col("hi") - F.col("lo")) / bins
+    return each.select(
+        "bin",
+        F.bround(edge, 0).cast("long").alias("stay_days"),
+        F.coalesce(F.try_element_at("counts", F.col("bin")), F.lit(0)).cast("long").alias("animals"),
+    ).orderBy("bin")
 
 
 def capacity_unpivot(df: DataFrame) -> DataFrame:

@@ -26,7 +26,7 @@ def adoption_metrics(
     """Per (animal_type, breed_standardized) of the given species with at least
     ``min_stays`` stays: total_stays, adoptions (outcome exactly ``adoption``),
     adoption_rate (3 places) and avg_days_to_adoption over adopted stays (1
-    place, null when none).  Largest groups first."""
+    place, null when none)."""
     adopted = F.col("outcome_type") == adoption
     grouped = (
         stays.where(F.col("animal_type").isin(*species))
@@ -45,7 +45,7 @@ def adoption_metrics(
         "adoptions",
         round_places(F.col("adoptions") / F.col("total_stays"), 3).alias("adoption_rate"),
         round_places(F.col("_mean_days"), 1).alias("avg_days_to_adoption"),
-    ).orderBy(F.desc("total_stays"))
+    )
 
 
 LONG_STAY_COLUMNS = (
@@ -55,12 +55,8 @@ LONG_STAY_COLUMNS = (
 
 
 def long_stays(stays: DataFrame, min_days: int = LONG_STAY_DAYS) -> DataFrame:
-    """Stays of at least ``min_days`` days, every animal type, longest first."""
-    return (
-        stays.where(F.col("length_of_stay") >= min_days)
-        .select(*LONG_STAY_COLUMNS)
-        .orderBy(F.desc("length_of_stay"))
-    )
+    """Stays of at least ``min_days`` days, every animal type."""
+    return stays.where(F.col("length_of_stay") >= min_days).select(*LONG_STAY_COLUMNS)
 
 
 def monthly_event_counts(
@@ -107,3 +103,28 @@ def capacity_trends(intakes: DataFrame, outcomes: DataFrame) -> DataFrame:
         "month", "intakes", "outcomes", "net_flow",
         F.sum("net_flow").over(w).cast("long").alias("cumulative_net_change"),
     ).orderBy(F.col("month").asc_nulls_last())
+
+
+def intake_outcome_mix(intakes: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """Events per calendar month, log and type, with their share of the log's
+    events of that month: month, log, event_type, events, share.
+
+    Every type of a log has a row in every month in which either log has an
+    event; a month without events of the log has a null share.  A null type is
+    a type of its own; rows without a date take no part.  All steps after the
+    first count work on one row per month and type.
+    """
+    def dated(log: DataFrame, label: str, kind: str, day: str) -> DataFrame:
+        columns = [F.lit(label).alias("log"), F.col(kind).alias("event_type"), month_start(F.col(day)).alias("month")]
+        return log.where(F.col(day).isNotNull()).select(*columns)
+
+    events = dated(intakes, "intakes", "intake_type", "intake_date").unionByName(
+        dated(outcomes, "outcomes", "outcome_type", "outcome_date")
+    )
+    counts = events.groupBy("log", "event_type", "month").agg(F.count("*").alias("events"))
+    types = counts.groupBy("log", "event_type").agg(F.map_from_entries(F.collect_list(F.struct("month", "events"))).alias("held"))
+    months = F.array_distinct(F.flatten(F.collect_list(F.map_keys("held")).over(W.partitionBy())))
+    aligned = types.select("*", months.alias("months")).select("log", "event_type", "held", F.explode("months").alias("month"))
+    found = F.coalesce(F.try_element_at("held", F.col("month")), F.lit(0)).alias("events")
+    total = F.sum("events").over(W.partitionBy("log", "month"))
+    return aligned.select("month", "log", "event_type", found).withColumn("share", F.try_divide("events", total))

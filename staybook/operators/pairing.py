@@ -21,6 +21,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
+from pyspark.sql import WindowSpec
 from pyspark.sql import functions as F
 
 INTAKE_ATTRS = ("animal_type", "breed_standardized", "age_group")
@@ -82,32 +83,61 @@ def pair_days(
     length: str = "length_of_stay",
 ) -> DataFrame:
     """Stays from :func:`day_summaries` rows (one window over each key's days)."""
-    w = W.partitionBy(key).orderBy("day")
-    t = days.select(
+    days = with_next(days, W.partitionBy(key).orderBy("day"))
+    return _stays(days, key, start_attrs, end_attrs, start_date, end_date, length)
+
+
+def with_next(days: DataFrame, order: WindowSpec) -> DataFrame:
+    """Adds what the next row in ``order`` holds: next_day, next_starts, next_end."""
+    return days.select(
         "*",
-        F.lead("day").over(w).alias("next_day"),
-        F.lead("n_starts").over(w).alias("next_starts"),
-        F.lead("end_attrs").over(w).alias("next_end"),
-    ).where(F.col("n_starts") > 0)
+        F.lead("day").over(order).alias("next_day"),
+        F.lead("n_starts").over(order).alias("next_starts"),
+        F.lead("end_attrs").over(order).alias("next_end"),
+    )
+
+
+def _stays(
+    days: DataFrame, key: str, start_attrs: Sequence[str], end_attrs: Sequence[str], start: str, end: str, length: str
+) -> DataFrame:
     same_day = F.col("n_ends") > 0
     next_day = F.col("next_starts") == 0
-    t = t.select(
+    t = days.where(F.col("n_starts") > 0).select(
         F.col(key),
         F.col("start_attrs"),
-        F.col("day").alias(start_date),
-        F.when(same_day, F.col("day")).when(next_day, F.col("next_day")).alias(end_date),
+        F.col("day").alias(start),
+        F.when(same_day, F.col("day")).when(next_day, F.col("next_day")).alias(end),
         F.when(same_day, F.col("end_attrs")).when(next_day, F.col("next_end")).alias("end_attrs"),
-    ).where(F.col(end_date).isNotNull())
+    ).where(F.col(end).isNotNull())
     return t.select(
         F.col(key),
         *[F.col("start_attrs")[c].alias(c) for c in start_attrs],
-        F.col(start_date),
-        F.col(end_date),
+        F.col(start),
+        F.col(end),
         *[F.col("end_attrs")[c].alias(c) for c in end_attrs],
-        F.datediff(F.col(end_date), F.col(start_date)).cast("long").alias(length),
+        F.datediff(F.col(end), F.col(start)).cast("long").alias(length),
     )
 
 
+def timed_stays(intakes: DataFrame, outcomes: DataFrame, key: str = "animal_id") -> DataFrame:
+    """Stays paired by time of day, from logs with intake_time and outcome_time:
+    an animal that leaves and returns on one date keeps both stays.
+
+    Events are paired within each animal's day first.  Only a day's first and
+    last time then take part in the window over the whole animal, so a hot id
+    brings two rows per calendar day to it, not all of its events.
+    """
+    times = day_summaries(intakes, outcomes, key, "intake_time", "outcome_time")
+    in_day = W.partitionBy(key, F.to_date("day")).orderBy("day")
+    linked = with_next(times, in_day).withColumn("previous_day", F.lag("day").over(in_day))
+    closes_day = F.col("next_day").isNull()
+    ends = linked.where(closes_day | F.col("previous_day").isNull())
+    ends = ends.select(*times.columns, closes_day.alias("closes_day"))
+    across = with_next(ends, W.partitionBy(key).orderBy("day")).where("closes_day").drop("closes_day")
+    rows = linked.where(~closes_day).drop("previous_day").unionByName(across)
+    return _stays(rows, key, INTAKE_ATTRS, OUTCOME_ATTRS, "intake_time", "outcome_time", "length_of_stay")
+
+
 def animal_stays(intakes: DataFrame, outcomes: DataFrame) -> DataFrame:
     """Completed stays, one row per stay, unique on (animal_id, intake_date):
     animal_id, animal_type, breed_standardized, age_group (from the intake),
@@ -155,15 +185,30 @@ def event_sequence(df: DataFrame, key: str = "animal_id", time: str = "intake_da
         W.unboundedPreceding, -1
     )
     offset = F.coalesce(F.sum("_n").over(w), F.lit(0))
-    return counts.select(F.col(key), F.col(time), offset.alias("_off"), "_n").select(
-        F.col(key),
-        F.explode(F.sequence(F.col("_off") + 1, F.col("_off") + F.col("_n"))).alias(seq),
-        F.col(time),
-    ).select(F.col(key), F.col(seq).cast("long"), F.col(time))
+    rows = one_row_per_event(counts.select(key, time, "_n", offset.alias("_before")), "_n", [key, time])
+    return rows.select(key, (F.col("_before") + F.col("_number") + 1).cast("long").alias(seq), time)
+
+
+def one_row_per_event(days: DataFrame, count: str, keys: Sequence[str]) -> DataFrame:
+    """Each row as often as its ``count`` says, numbered from 0 in ``_number``.
 
+    A window leaves all days of a hot entity in one task.  Counts are therefore
+    cut into blocks first, and the blocks dealt out by key, so no task writes
+    the whole entity and no array holds a whole day's events.
+    """
+    last = F.col(count).cast("long") - 1
+
+    def cut(rows: DataFrame, size: int, step: int) -> DataFrame:
+        end = F.least(F.col("_number") + size - 1, last)
+        starts = F.sequence(F.col("_number"), end, F.lit(step).cast("long"))
+        return rows.withColumn("_number", F.explode(starts))
 
-def _repeat(n: Column) -> Column:
-    return F.explode(F.array_repeat(F.lit(0), n.cast("int")))
+    whole = days.where(F.col(count) > 0).withColumn("_number", F.lit(0).cast("long"))
+    blocks = cut(cut(whole, 1 << 60, 1_000_000), 1_000_000, 1_000)
+    # With a set number, adaptive execution keeps the partitions apart: it would judge
+    # them by their size before the rows are repeated.
+    partitions = int(days.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return cut(blocks.repartition(partitions, *keys, "_number"), 1_000, 1)
 
 
 def asof_next_outcome(intakes: DataFrame, outcomes: DataFrame, key: str = "animal_id") -> DataFrame:
@@ -174,15 +219,14 @@ def asof_next_outcome(intakes: DataFrame, outcomes: DataFrame, key: str = "anima
     w = W.partitionBy(key).orderBy("day").rowsBetween(W.currentRow, W.unboundedFollowing)
     nxt = F.min(F.when(F.col("n_ends") > 0, F.col("day"))).over(w)
     t = t.select(key, "day", "n_starts", nxt.alias("outcome_date")).where(
-        (F.col("n_starts") > 0) & F.col("outcome_date").isNotNull()
+        F.col("outcome_date").isNotNull()
     )
-    return t.select(
+    return one_row_per_event(t, "n_starts", [key, "day"]).select(
         F.col(key),
         F.col("day").alias("intake_date"),
         F.col("outcome_date"),
         F.datediff("outcome_date", "day").cast("long").alias("gap_days"),
-        _repeat(F.col("n_starts")).alias("_r"),
-    ).drop("_r")
+    )
 
 
 def asof_prior_intake(intakes: DataFrame, outcomes: DataFrame, key: str = "animal_id") -> DataFrame:
@@ -193,15 +237,14 @@ def asof_prior_intake(intakes: DataFrame, outcomes: DataFrame, key: str = "anima
     w = W.partitionBy(key).orderBy("day").rowsBetween(W.unboundedPreceding, W.currentRow)
     prev = F.max(F.when(F.col("n_starts") > 0, F.col("day"))).over(w)
     t = t.select(key, "day", "n_ends", prev.alias("intake_date")).where(
-        (F.col("n_ends") > 0) & F.col("intake_date").isNotNull()
+        F.col("intake_date").isNotNull()
     )
-    return t.select(
+    return one_row_per_event(t, "n_ends", [key, "day"]).select(
         F.col(key),
         F.col("day").alias("outcome_date"),
         F.col("intake_date"),
         F.datediff("day", "intake_date").cast("long").alias("gap_days"),
-        _repeat(F.col("n_ends")).alias("_r"),
-    ).drop("_r")
+    )
 
 
 def same_day_ambiguities(intakes: DataFrame, outcomes: DataFrame, key: str = "animal_id") -> DataFrame:
@@ -239,13 +282,12 @@ def candidate_pair_counts(intakes: DataFrame, outcomes: DataFrame, key: str = "a
         F.sum(F.col("n_ends") * day_no).over(w).alias("later_day_sum"),
         F.min(F.when(F.col("n_ends") > 0, F.col("day"))).over(w).alias("first_outcome_date"),
         F.max(F.when(F.col("n_ends") > 0, F.col("day"))).over(w).alias("last_outcome_date"),
-    ).where((F.col("n_starts") > 0) & (F.col("later") > 0))
-    return t.select(
+    ).where(F.col("later") > 0)
+    return one_row_per_event(t, "n_starts", [key, "day"]).select(
         F.col(key),
         F.col("day").alias("intake_date"),
         F.col("later").cast("long").alias("later_outcomes"),
         (F.col("later_day_sum") - F.col("later") * F.col("day_no")).cast("long").alias("gap_days_total"),
         "first_outcome_date",
         "last_outcome_date",
-        _repeat(F.col("n_starts")).alias("_r"),
-    ).drop("_r")
+    )

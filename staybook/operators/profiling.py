@@ -50,9 +50,10 @@ def column_stats(tables: dict[str, DataFrame]) -> DataFrame:
     spark = next(iter(tables.values())).sparkSession
     meta = spark.createDataFrame(types, "relation string, position int, column_name string, data_type string")
     stats = _value_stats(longs, ["relation", "column_name"])
+    # One row per column on both sides; a table without rows has no statistics.
     return (
-        F.broadcast(meta)
-        .join(stats, ["relation", "column_name"])
+        meta.join(stats, ["relation", "column_name"], "left")
+        .fillna(0, ["non_null", "nulls", "distinct_values", "top_count"])
         .orderBy("relation", "position")
         .select("relation", "column_name", "data_type", "non_null", "nulls", "distinct_values", "top_value", "top_count")
     )
@@ -140,9 +141,18 @@ def top_values(counts: DataFrame, k: int) -> DataFrame:
     return top.withColumn("rank", F.row_number().over(W.orderBy(*order)))
 
 
-def distinct_count(df: DataFrame, col: str, where: Column) -> DataFrame:
-    """Exact number of distinct non-null ``col`` values among rows meeting ``where``."""
-    return df.where(where).agg(F.count_distinct(col).alias("distinct"))
+def merged_rows(raw: DataFrame, cleaned: DataFrame, relation: str) -> DataFrame:
+    """relation, raw_rows, silver_rows and their difference merged_rows, also for an empty log."""
+    rows = raw.select(F.lit(True).alias("raw")).unionByName(cleaned.select(F.lit(False).alias("raw")))
+    counts = rows.agg(F.count_if("raw").alias("raw_rows"), F.count_if(~F.col("raw")).alias("silver_rows"))
+    return counts.select(F.lit(relation).alias("relation"), "*", (F.col("raw_rows") - F.col("silver_rows")).alias("merged_rows"))
+
+
+def distinct_counts(df: DataFrame, col: str, by: str, groups: Sequence[str], name: str) -> DataFrame:
+    """Exact number of distinct non-null ``col`` values for each listed value of ``by``; 0 where it has no rows."""
+    found = df.where(F.col(by).isin(*groups)).groupBy(by).agg(F.count_distinct(col).alias(name))
+    none = df.sparkSession.createDataFrame([(g, 0) for g in groups], f"{by} string, {name} long")
+    return found.unionByName(none).groupBy(by).agg(F.max(name).alias(name))
 
 
 def pattern_variants(counts: DataFrame, patterns: Sequence[str]) -> DataFrame:
@@ -191,8 +201,9 @@ def layer_preview(df: DataFrame, cols: Sequence[str], k: int, layer: str) -> Dat
     )
 
 
-def describe_numeric(df: DataFrame, col: str) -> DataFrame:
-    """count, mean, sample std, min, quartiles (linear interpolation), max.
+def describe_numeric(df: DataFrame, col: str, *more: Column) -> DataFrame:
+    """count, mean, sample std, min, quartiles (linear interpolation), max, and
+    the named aggregates in ``more`` from the same pass.
 
     Spark's exact percentile keeps a map of distinct values to counts, so
     memory grows with the distinct values, not the rows."""
@@ -205,4 +216,7 @@ def describe_numeric(df: DataFrame, col: str) -> DataFrame:
         F.min(c).alias("min"),
         q.alias("_q"),
         F.max(c).alias("max"),
-    ).select("count", "mean", "std", "min", F.col("_q")[0].alias("p25"), F.col("_q")[1].alias("p50"), F.col("_q")[2].alias("p75"), "max")
+        *more,
+    ).select(
+        "*", F.col("_q")[0].alias("p25"), F.col("_q")[1].alias("p50"), F.col("_q")[2].alias("p75")
+    ).drop("_q")

@@ -129,8 +129,7 @@ def worst_violations(spark: SparkSession, source_dir: str, k: int = 20) -> DataF
 
 def negative_stays(stays: DataFrame, k: int = 20) -> DataFrame:
     """Stays with length_of_stay below 0: the k lowest, plus ``negatives``."""
-    bad = reliable_checkpoint(stays.where(F.col("length_of_stay") < 0))
-    total = bad.count()
-    return bad.orderBy("length_of_stay").limit(k).withColumn("negatives", F.lit(total).cast("long")).orderBy(
-        "length_of_stay"
-    )
+    bad = stays.where(F.col("length_of_stay") < 0)
+    total = bad.agg(F.count("*")).scalar()
+    lowest = bad.orderBy("length_of_stay").limit(k)
+    return lowest.withColumn("negatives", total).orderBy("length_of_stay")

@@ -32,7 +32,7 @@ def export_and_read(df: DataFrame, name: str) -> DataFrame:
     spark = df.sparkSession
     path = new_version(table_path(spark, f"exports/{name}"))
     write_sorted_csv(df, path, EXPORT_ORDER)
-    back = read_csv_text(spark, path)
+    back = read_csv_text(spark, path, multi_line=True)
     return back.orderBy(
         F.col("_metadata.file_name"), *[F.col(c).asc_nulls_last() for c in EXPORT_ORDER]
     ).select(*df.columns)

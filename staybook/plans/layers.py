@@ -110,6 +110,19 @@ def candidate_pair_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     return pairing.candidate_pair_counts(intakes, outcomes)
 
 
+def timed_stays(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stays paired by time of day, so that leaving and returning on one date keeps both stays."""
+    intakes = cleaning.timed_intakes(read_log(spark, source_dir, "intakes"))
+    outcomes = cleaning.timed_outcomes(read_log(spark, source_dir, "outcomes"))
+    return pairing.timed_stays(intakes, outcomes)
+
+
+def intake_outcome_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly share of each intake type and outcome type, both logs on the same months."""
+    intakes, outcomes = silver_frames(spark, source_dir)
+    return metrics.intake_outcome_mix(intakes, outcomes)
+
+
 def same_day_ambiguities(spark: SparkSession, source_dir: str) -> DataFrame:
     """Animal-days with several intakes or several outcomes on one date."""
     intakes, outcomes = silver_frames(spark, source_dir)

@@ -67,18 +67,9 @@ def dedup_events(spark: SparkSession, source_dir: str) -> DataFrame:
     """Raw rows, silver rows and rows merged away as repeats, per log."""
     logs = _both(spark, source_dir)
     si, so = _silver_of(logs)
-    parts = [
-        logs["intakes"].select(F.lit("silver_intakes").alias("relation"), F.lit(True).alias("raw")),
-        logs["outcomes"].select(F.lit("silver_outcomes").alias("relation"), F.lit(True).alias("raw")),
-        si.select(F.lit("silver_intakes").alias("relation"), F.lit(False).alias("raw")),
-        so.select(F.lit("silver_outcomes").alias("relation"), F.lit(False).alias("raw")),
-    ]
-    u = parts[0]
-    for p in parts[1:]:
-        u = u.unionByName(p)
-    return u.groupBy("relation").agg(
-        F.count_if("raw").alias("raw_rows"), F.count_if(~F.col("raw")).alias("silver_rows")
-    ).select("relation", "raw_rows", "silver_rows", (F.col("raw_rows") - F.col("silver_rows")).alias("merged_rows"))
+    return profiling.merged_rows(logs["intakes"], si, "silver_intakes").unionByName(
+        profiling.merged_rows(logs["outcomes"], so, "silver_outcomes")
+    )
 
 
 def bronze_profile(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -162,11 +153,7 @@ def top_values(spark: SparkSession, source_dir: str) -> DataFrame:
 def distinct_count(spark: SparkSession, source_dir: str) -> DataFrame:
     """Distinct raw breed values among dog intakes and among cat intakes."""
     i = _both(spark, source_dir)["intakes"]
-    return (
-        i.where(F.col("animal_type").isin("Dog", "Cat"))
-        .groupBy("animal_type")
-        .agg(F.count_distinct("breed").alias("distinct_breeds"))
-    )
+    return profiling.distinct_counts(i, "breed", "animal_type", ("Dog", "Cat"), "distinct_breeds")
 
 
 def pattern_variants(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -246,18 +233,11 @@ def silver_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
 def stay_validation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Negative-length stays and a summary of stay length."""
     stays = stays_frame(spark, source_dir)
-    summary = stays.agg(
-        F.count("*").alias("stays"),
-        F.count_if(F.col("length_of_stay") < 0).alias("negative_stays"),
-        F.min("length_of_stay").alias("min_length"),
-        F.max("length_of_stay").alias("max_length"),
-        F.avg("length_of_stay").alias("mean_length"),
-        F.stddev_samp("length_of_stay").alias("std_length"),
-        F.percentile(F.col("length_of_stay"), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("_q"),
-    )
-    return summary.select(
-        "stays", "negative_stays", "min_length", "max_length", "mean_length", "std_length",
-        F.col("_q")[0].alias("p25"), F.col("_q")[1].alias("p50"), F.col("_q")[2].alias("p75"),
+    negative = F.count_if(F.col("length_of_stay") < 0).alias("negative_stays")
+    summary = profiling.describe_numeric(stays, "length_of_stay", negative)
+    names = {"count": "stays", "min": "min_length", "max": "max_length", "mean": "mean_length", "std": "std_length"}
+    return summary.withColumnsRenamed(names).select(
+        "stays", "negative_stays", "min_length", "max_length", "mean_length", "std_length", "p25", "p50", "p75"
     )
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from staybook.operators import cleaning, metrics, pairing, quality
 from staybook.plans.checks import SHELTER_CHECKS
+from staybook.shelter import INTAKE_COLUMNS, OUTCOME_COLUMNS
 from staybook.sources import csv_lines
 from staybook.sources.csv_lines import EXPORT_KINDS, file_row_counts, load_bronze
 from staybook.sources.logs import read_log
@@ -24,6 +25,9 @@ REFRESH_RELATIONS = (
     "gold_adoption_metrics", "gold_long_stay_animals", "gold_capacity_trends",
 )
 
+# Columns of a bronze table when no export file of its kind has arrived.
+BRONZE_COLUMNS = {"bronze_intakes": INTAKE_COLUMNS, "bronze_outcomes": OUTCOME_COLUMNS}
+
 
 def refresh_from_bronze(bronze_intakes: DataFrame, bronze_outcomes: DataFrame, skip_tags=()) -> dict[str, DataFrame]:
     """Build and replace the six relations from the two bronze logs, then
@@ -64,7 +68,10 @@ def export_lines(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def ingest_lines(lines: DataFrame) -> dict[str, DataFrame]:
     """Replace bronze_intakes and bronze_outcomes from CSV export lines."""
-    return {table: replace_table(load_bronze(lines, prefix), table) for prefix, table in EXPORT_KINDS}
+    return {
+        table: replace_table(load_bronze(lines, prefix, columns=BRONZE_COLUMNS[table]), table)
+        for prefix, table in EXPORT_KINDS
+    }
 
 
 def ingest_csv_files(spark: SparkSession, intakes_path: str, outcomes_path: str) -> dict[str, DataFrame]:

@@ -54,13 +54,15 @@ def warehouse_root(spark: SparkSession) -> str:
 def checkpoint_root(spark: SparkSession) -> str:
     """Shared checkpoint folder named by ``spark.checkpoint.dir``.
 
-    Falls back to a ``_checkpoints`` folder under the table root only when the
-    session names none, which happens in local runs.
+    A local session without one uses a ``_checkpoints`` folder under the table
+    root; on a cluster the setting is required, since executors must share it.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("Set spark.checkpoint.dir to a folder that the driver and all executors share")
         root = warehouse_root(spark) + "/_checkpoints"
     return root.rstrip("/")
 

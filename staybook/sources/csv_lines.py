@@ -11,6 +11,7 @@ header texts, which are schema metadata.
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -96,10 +97,11 @@ def csv_scan_raw(lines: DataFrame, tokens=NULL_TOKENS) -> DataFrame:
     )
 
 
-def load_bronze(lines: DataFrame, prefix: str, tokens=NULL_TOKENS) -> DataFrame:
+def load_bronze(lines: DataFrame, prefix: str, tokens=NULL_TOKENS, columns: Sequence[str] = ()) -> DataFrame:
     """Wide all-text table of every data record in files whose name starts with
     ``prefix``, with the header's column names (header order of the first file;
-    columns found only in other files' headers follow)."""
+    columns found only in other files' headers follow).  Without such a file the
+    table is empty and has the given ``columns``."""
     kind = lines.where(F.col("file_name").startswith(prefix))
     header_texts = [
         r[0]
@@ -115,6 +117,7 @@ def load_bronze(lines: DataFrame, prefix: str, tokens=NULL_TOKENS) -> DataFrame:
             if name not in names:
                 names.append(name)
     records = parsed_records(kind, tokens)
+    names = names or list(columns)
     return records.select(
         *[
             F.get(F.col("fields"), F.array_position(F.col("header"), F.lit(n)).cast("int") - 1).alias(n)

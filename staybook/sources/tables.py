@@ -71,8 +71,8 @@ def _registered(spark: SparkSession, name: str, path: str) -> DataFrame:
 def csv_export_sorted(df: DataFrame, path: str, order: Sequence[str]) -> None:
     """Write a headed CSV export sorted by ``order`` (ascending, nulls last).
 
-    Values keep leading and trailing spaces; values holding a comma or quote are
-    quoted with inner quotes doubled; nulls write as empty fields.  The global
+    Every value is quoted, with inner quotes doubled, so commas, outer spaces
+    and line breaks survive; nulls write as empty fields in quotes.  The global
     sort range-partitions the rows, so part files in name order hold the rows
     in sort order and no single task writes everything.
     """
@@ -82,6 +82,7 @@ def csv_export_sorted(df: DataFrame, path: str, order: Sequence[str]) -> None:
         .option("header", True)
         .option("quote", '"')
         .option("escape", '"')
+        .option("quoteAll", True)
         .option("nullValue", "")
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
@@ -96,8 +97,10 @@ def read_raw_csv(spark: SparkSession, path: str, tokens=NULL_TOKENS) -> DataFram
     return null_tokens_to_null(read_csv_text(spark, path), tokens)
 
 
-def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
-    """Read a headed CSV export back with every column as text, empty fields null."""
+def read_csv_text(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
+    """Read a headed CSV export back with every column as text, empty fields null.
+
+    ``multi_line`` allows line breaks within values; each file is then read by one task."""
     return (
         spark.read.option("header", True)
         .option("quote", '"')
@@ -105,6 +108,6 @@ def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
         .option("inferSchema", False)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
-        .option("multiLine", False)
+        .option("multiLine", multi_line)
         .csv(path)
     )

@@ -36,11 +36,12 @@ def test_extremes_never_overlap_on_ties(spark):
     assert len(names) == len(set(names)) == 8
 
 
-def test_extremes_size_rule():
-    assert [explore.extremes_size(r) for r in (0, 1, 7, 8, 30)] == [0, 0, 3, 4, 8]
-    assert explore.extremes_size(30, 12) == 12
-    assert explore.extremes_size(30, 1) == 3
-    assert explore.extremes_size(100, 40) == 12
+def test_extremes_group_size_stays_in_bounds(spark):
+    def size(rows, n):
+        groups = explore.adoption_extremes(segments(spark, rows), n).collect()
+        return [r.group for r in groups].count("Least adoptable")
+
+    assert [size(30, 12), size(30, 1), size(100, 40), size(10, 9), size(6, 9)] == [12, 3, 12, 5, 3]
 
 
 def lengths(spark, values):
@@ -84,3 +85,8 @@ def test_capacity_unpivot(spark):
     df = spark.createDataFrame([(None, 1, 0), (m, 3, 2)], "month date, intakes long, outcomes long")
     got = [tuple(r) for r in explore.capacity_unpivot(df).collect()]
     assert got == [(m, "intakes", 3), (m, "outcomes", 2), (None, "intakes", 1), (None, "outcomes", 0)]
+
+
+def test_histogram_value_on_an_edge_opens_its_bin(spark):
+    rows = explore.stay_histogram(lengths(spark, [70, 2002, 2646, None])).collect()
+    assert [r.bin for r in rows if r.animals] == [0, 15, 19]
