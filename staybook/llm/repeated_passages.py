@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -24,7 +24,7 @@ WINDOW = 50
 #: Words of the run that marks a phrase.
 MARK = 20
 
-PHRASE = "struct<mark: long, content: long, start: int, size: int>"
+PHRASE = "struct<mark: long, content: long, start: int, size: int, again: array<int>>"
 
 
 def _windows(words: Words, window: int) -> np.ndarray:
@@ -48,7 +48,9 @@ def phrases(texts: pa.Array, window: int = WINDOW, mark: int = MARK) -> list[pa.
     """Cuts each text into phrases: neighbouring windows whose lowest-hashed run of words is the same one.
 
     `start` is a phrase's first window, `size` the number of its windows, and
-    `content` a hash of all words the windows cover.
+    `content` a hash of all words the windows cover. A phrase that stands in a
+    text several times is listed once, with its other first windows in `again`;
+    for most phrases that is null.
     """
     words = scan(texts, WORDS)
     starts = _windows(words, window)
@@ -64,13 +66,21 @@ def phrases(texts: pa.Array, window: int = WINDOW, mark: int = MARK) -> list[pa.
     whole = np.r_[np.zeros(1, np.uint64), np.cumsum(mix(runs(words.hashes, window)[starts]))]
     content = mix(mix(whole[heads + sizes] - whole[heads]) ^ sizes.astype(np.uint64))
     text = np.searchsorted(words.first, starts[heads], "right") - 1
+    order = np.lexsort((content, text))
+    new = np.flatnonzero(np.r_[True, (np.diff(text[order]) != 0) | (np.diff(content[order]) != 0)][: len(order)])
+    one = order[new]
+    places = (starts[heads] - words.first[text])[order]
+    times = np.diff(np.r_[new, len(order)])
+    ends = np.r_[0, np.cumsum(times - 1)]
+    others = pa.array(np.delete(places, new), pa.int32())
     fields = {
-        "mark": pa.array(marks[chosen[heads]].view(np.int64)),
-        "content": pa.array(content.view(np.int64)),
-        "start": pa.array(starts[heads] - words.first[text], pa.int32()),
-        "size": pa.array(sizes, pa.int32()),
+        "mark": pa.array(marks[chosen[heads]][one].view(np.int64)),
+        "content": pa.array(content[one].view(np.int64)),
+        "start": pa.array(places[new], pa.int32()),
+        "size": pa.array(sizes[one], pa.int32()),
+        "again": pa.ListArray.from_arrays(pa.array(ends, pa.int32(), mask=np.r_[times == 1, False]), others),
     }
-    ends = np.searchsorted(text, np.arange(len(texts) + 1))
+    ends = np.searchsorted(text[one], np.arange(len(texts) + 1))
     return [pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.StructArray.from_arrays(list(fields.values()), list(fields)))]
 
 
@@ -132,6 +142,11 @@ def _without(window: int, keep_layout: bool):
     return run
 
 
+def _places(phrase: str = "") -> Column:
+    """The first windows of a phrase at all its places, a row for each."""
+    return F.explode(F.concat(F.array(phrase + "start"), F.coalesce(phrase + "again", F.array().cast("array<int>")))).alias("start")
+
+
 def remove_repeated_passages(documents: DataFrame, window: int = WINDOW, keep_layout: bool = False) -> DataFrame:
     """Removes every word that stands in a passage of `window` words which also starts in an earlier document.
 
@@ -148,14 +163,16 @@ def remove_repeated_passages(documents: DataFrame, window: int = WINDOW, keep_la
     found = parsed.filter("doc_id IS NOT NULL").select("doc_id", F.explode("phrases").alias("phrase")).select("doc_id", "phrase.*")
 
     # Phrases of an earlier document are repeated as a whole. A phrase seen for
-    # the first time may still share windows with others that have its mark.
+    # the first time may still share windows with others that have its mark,
+    # wherever it stands in its document.
     index = found.groupBy("mark", "content").agg(
-        F.min("doc_id").alias("first"), F.min_by(F.struct("start", "size"), "doc_id").alias("span"), F.count("*").alias("n")
+        F.min("doc_id").alias("first"), F.min_by(F.struct("start", "size", "again"), "doc_id").alias("span"), F.count("*").alias("n")
     )
     earlier = index.filter("n > 1").select("mark", "content", "first")
-    repeated = found.join(earlier, ["mark", "content"]).filter("first < doc_id").select("doc_id", "start", "size")
+    repeated = found.join(earlier, ["mark", "content"]).filter("first < doc_id").select("doc_id", _places(), "size")
     shared = index.groupBy("mark").agg(F.count("*").alias("n")).filter("n > 1")
-    boundary = index.join(shared, "mark", "left_semi").groupBy(F.col("first").alias("doc_id")).agg(F.collect_list("span").alias("open"))
+    unsettled = index.join(shared, "mark", "left_semi").select(F.col("first").alias("doc_id"), _places("span."), "span.size")
+    boundary = unsettled.groupBy("doc_id").agg(F.collect_list(F.struct("start", "size")).alias("open"))
 
     windows = documents.join(boundary, "doc_id", "left").mapInArrow(_boundary_windows(window), "hash long, doc_id long, start int")
     firsts = windows.groupBy("hash").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).filter("first < last")

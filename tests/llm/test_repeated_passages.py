@@ -44,6 +44,18 @@ def test_agrees_with_a_plain_search(spark, window):
     assert sum(n for _, n, _ in want.values()) > 1000
 
 
+@pytest.mark.parametrize("window", [50, 7])
+def test_document_that_repeats_a_partly_shared_block(spark, window):
+    pick = random.Random(window)
+    docs = []
+    for _ in range(20):
+        a, b, p, x, y = ([f"w{pick.random()}" for _ in range(n)] for n in (80, 80, window + 10, 70, 70))
+        docs += [" ".join(a + p + b), " ".join(x + p + y + x + p + y)]
+    rows = spark.createDataFrame(list(enumerate(docs)), "doc_id long, text string")
+    got = {r.doc_id: (r.n_words, r.n_removed, r.text) for r in remove_repeated_passages(rows.repartition(6), window).collect()}
+    assert got == expected(list(enumerate(docs)), window)
+
+
 def test_rows_without_id_and_no_rows(spark):
     text = " ".join(f"w{k}" for k in range(80))
     docs = spark.createDataFrame([(None, text), (4, text), (4, text), (9, text)], "doc_id long, text string")
