@@ -22,8 +22,12 @@ from pyspark.sql import DataFrame
 from staybook.llm.textmap import with_text_columns
 
 INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd mark q s samp small span strike strong sub sup time tt u var wbr".split())
-HIDDEN = set("script style template noscript title textarea select option button svg math iframe object canvas head".split())
+#: Formulas are part of the line they stand in.
+INLINE |= set("math maction menclose merror mfrac mi mmultiscripts mn mo mover mpadded mphantom mprescripts mroot mrow ms mspace msqrt mstyle msub msubsup msup mtable mtd mtext mtr munder munderover semantics".split())
+HIDDEN = set("script style template noscript title textarea select option button svg iframe object canvas head".split())
 EMPTY = set("area base br col embed hr img input link meta param source track wbr".split())
+#: What can stand in a head; anything else ends it, as its end tag may be left out.
+IN_HEAD = set("base basefont bgsound link meta noframes noscript script style template title".split())
 #: Open elements that end where another one of the key's kind begins.
 ENDED_BY = {"li": {"li", "p"}, "dt": {"dt", "dd", "p"}, "dd": {"dt", "dd", "p"}, "tr": {"td", "th", "tr", "p"}, "td": {"td", "th", "p"}, "th": {"td", "th", "p"}}
 MARK = "data-content"
@@ -64,6 +68,7 @@ class PageTree(HTMLParser):
         self.lengths, self.linked = [0], [0]
         self.blocks: list[tuple[int, str]] = []
         self._open, self._text, self._links, self._hidden = [0], [], 0, 0
+        self._annotation = False
         self.feed(html)
         self.close()
         self._end_block()
@@ -76,7 +81,17 @@ class PageTree(HTMLParser):
     def _leave(self) -> None:
         self._hidden -= self.tags[self._open.pop()] in HIDDEN
 
+    def _end_head(self) -> None:
+        if self.tags[self._open[-1]] == "head":
+            self._leave()
+
     def handle_starttag(self, tag: str, attrs: list) -> None:
+        # A formula's annotation says the same again in another notation.
+        self._annotation |= tag in ("annotation", "annotation-xml")
+        if self._annotation:
+            return
+        if tag not in IN_HEAD:
+            self._end_head()
         if tag in INLINE or tag in EMPTY:
             self._links += tag == "a"
             if tag == "br":
@@ -100,6 +115,9 @@ class PageTree(HTMLParser):
         self._hidden += tag in HIDDEN
 
     def handle_endtag(self, tag: str) -> None:
+        if self._annotation:
+            self._annotation = tag not in ("annotation", "annotation-xml", "math")
+            return
         if tag in INLINE or tag in EMPTY:
             self._links -= tag == "a" and self._links > 0
         elif any(self.tags[k] == tag for k in self._open[1:]):
@@ -109,7 +127,9 @@ class PageTree(HTMLParser):
             self._leave()
 
     def handle_data(self, data: str) -> None:
-        if not self._hidden:
+        if data.strip():
+            self._end_head()
+        if not self._hidden and not self._annotation:
             self._text.append(data)
             self.lengths[self._open[-1]] += len(data)
             self.linked[self._open[-1]] += len(data) if self._links else 0

@@ -26,6 +26,17 @@ def test_unclosed_elements():
     assert text(page) == "Head\n\nOne two.\n\nThree\n\na\n\nb"
 
 
+def test_head_without_end_tag():
+    for body in ("<body>", "", "<img src=x>"):
+        page = f"<html><head><meta charset=utf-8><title>T</title><style>p{{}}</style>{body}<article>{PARAGRAPH}</article></html>"
+        assert text(page) == CLEAN
+
+
+def test_formula_in_a_sentence():
+    formula = "<math><semantics><mrow><mi>x</mi><mo>=</mo><mn>1</mn></mrow><annotation>x = 1</annotation></semantics></math>"
+    assert text(f"<article>{PARAGRAPH}<p>Let {formula} hold.</p></article>") == f"{CLEAN}\n\nLet x=1 hold."
+
+
 def test_long_article_without_semantic_tags():
     page = f'<div class="menu"><a>Home</a></div><div class="post-content">{PARAGRAPH * 300}</div><div class="footer">end</div>'
     assert text(page) == "\n\n".join([CLEAN] * 300)
