@@ -18,6 +18,10 @@ from staybook.llm.queries import read
 from staybook.session import checkpoint_root
 
 
+#: Documents with at least this share of their five-word shingles in common are near copies.
+NEAR_COPY_PERCENT = 80
+
+
 def identify_language(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Keeps documents written in one of the labelled languages."""
     return language_id.keep_identified(docs, language_id.train(docs))
@@ -25,7 +29,7 @@ def identify_language(spark: SparkSession, docs: DataFrame, source_dir: str) ->
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Keeps one document of each group of near copies."""
-    copies = near_duplicates.near_duplicates(docs).filter("NOT kept").select("doc_id")
+    copies = near_duplicates.near_duplicates(docs, NEAR_COPY_PERCENT).filter("NOT kept").select("doc_id")
     return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
 
 

@@ -24,9 +24,10 @@ from staybook.session import reliable_checkpoint
 
 WORDS = alphabet(SPACES, lower=True)
 SHINGLE = 5
-#: 72 functions give 144 values in 24 bands of 6. A pair at similarity 0.85
-#: shares a band with a probability of 0.99999.
-FUNCTIONS, BANDS, BAND = 72, 24, 6
+#: 72 functions give 144 values, cut into bands of up to 6.
+FUNCTIONS, BAND = 72, 6
+#: How likely a pair at the similarity asked for may be to share no band.
+MISSED = 2e-5
 #: Documents compared with one other document in a single task.
 GROUP = 500
 
@@ -61,27 +62,34 @@ def _signature(shingles: np.ndarray) -> np.ndarray:
     return out.T.ravel()
 
 
-def _band_columns(signatures: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def band_size(percent: int) -> int:
+    """Values in a band: as many as still bring pairs at `percent` % together; 6 for 85 %, 5 for 80 %."""
+    missed = lambda size: (1 - (percent / 100) ** size) ** (2 * FUNCTIONS // size)
+    return next((size for size in range(BAND, 1, -1) if missed(size) <= MISSED), 1)
+
+
+def _band_columns(signatures: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Per text and band: the band's key, and the next values as a sort order within the band."""
-    values = signatures.astype(np.uint64)
-    keys = np.arange(BANDS, dtype=np.uint64) + np.zeros((len(values), 1), np.uint64)
+    bands = 2 * FUNCTIONS // size
+    values = signatures[:, : bands * size].astype(np.uint64)
+    keys = np.arange(bands, dtype=np.uint64) + np.zeros((len(values), 1), np.uint64)
     order = np.zeros_like(keys)
-    for k in range(BAND):
-        keys = mix(keys ^ values[:, k::BAND])
+    for k in range(size):
+        keys = mix(keys ^ values[:, k::size])
     for k in range(8):
-        following = np.roll(values, -BAND - k, axis=1)[:, ::BAND]
+        following = np.roll(values, -size - k, axis=1)[:, ::size]
         order = (order << np.uint64(8)) | (mix(following) >> np.uint64(56))
     return keys, order
 
 
-def signatures(texts: pa.Array) -> list[pa.Array]:
+def signatures(texts: pa.Array, percent: int) -> list[pa.Array]:
     """Per text: the size of its shingle set, a digest of the set, and its bands."""
     sets = shingle_sets(scan(texts, WORDS))
     sizes = np.array([len(s) for s in sets], np.int64)
     digests = [mix(mix(s).sum(keepdims=True) ^ np.uint64(len(s))).tobytes() + s.sum().tobytes() if len(s) else None for s in sets]
-    keys, order = _band_columns(np.array([_signature(s) for s in sets if len(s)], np.uint32).reshape(-1, 2 * FUNCTIONS))
+    keys, order = _band_columns(np.array([_signature(s) for s in sets if len(s)], np.uint32).reshape(-1, 2 * FUNCTIONS), band_size(percent))
     fields = [pa.array(x.ravel().view(np.int64)) for x in (keys, order)]
-    starts = np.r_[0, np.cumsum((sizes > 0) * BANDS)]
+    starts = np.r_[0, np.cumsum((sizes > 0) * keys.shape[1])]
     return [
         pa.array(sizes),
         pa.array(digests, pa.binary()),
@@ -89,22 +97,26 @@ def signatures(texts: pa.Array) -> list[pa.Array]:
     ]
 
 
-def _neighbours(batches):
+def _neighbours(percent: int):
     """Pairs of each document with the first of its band and with the one before it in signature order."""
-    last = np.zeros((4, 1), np.int64)
-    for batch in batches:
-        doc, size, key, first, first_size = (c.to_numpy() for c in batch.columns)
-        before = np.concatenate([last, [key, doc, size, doc]], axis=1)
-        last = before[:, -1:]
-        same = before[0, :-1] == key
-        a = np.r_[doc, doc[same]]
-        b = np.r_[first, before[1, :-1][same]]
-        sizes = np.r_[size, size[same]], np.r_[first_size, before[2, :-1][same]]
-        fits = (a != b) & (100 * np.minimum(*sizes) >= 85 * np.maximum(*sizes))
-        yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)[fits]), pa.array(np.maximum(a, b)[fits])], ["low", "high"])
-
-
-def candidate_pairs(sets: DataFrame) -> DataFrame:
+
+    def run(batches):
+        last = np.zeros((4, 1), np.int64)
+        for batch in batches:
+            doc, size, key, first, first_size = (c.to_numpy() for c in batch.columns)
+            before = np.concatenate([last, [key, doc, size, doc]], axis=1)
+            last = before[:, -1:]
+            same = before[0, :-1] == key
+            a = np.r_[doc, doc[same]]
+            b = np.r_[first, before[1, :-1][same]]
+            sizes = np.r_[size, size[same]], np.r_[first_size, before[2, :-1][same]]
+            fits = (a != b) & (100 * np.minimum(*sizes) >= percent * np.maximum(*sizes))
+            yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)[fits]), pa.array(np.maximum(a, b)[fits])], ["low", "high"])
+
+    return run
+
+
+def candidate_pairs(sets: DataFrame, percent: int) -> DataFrame:
     """Pairs worth comparing among documents with different shingle sets, at most two per document and band."""
     bands = sets.select("doc_id", "n_shingles", F.explode("bands").alias("band")).select("doc_id", "n_shingles", "band.*")
     shared = (
@@ -114,7 +126,7 @@ def candidate_pairs(sets: DataFrame) -> DataFrame:
         .drop("n")
     )
     rows = bands.join(shared, "key").repartitionByRange("key", "place", "doc_id").sortWithinPartitions("key", "place", "doc_id")
-    pairs = rows.select("doc_id", "n_shingles", "key", "first", "first_size").mapInArrow(_neighbours, "low long, high long")
+    pairs = rows.select("doc_id", "n_shingles", "key", "first", "first_size").mapInArrow(_neighbours(percent), "low long, high long")
     return pairs.distinct()
 
 
@@ -163,13 +175,13 @@ def near_duplicates(documents: DataFrame, percent: int = 85) -> DataFrame:
     documents = documents.select(F.col("doc_id").cast("long"), "text")
     signed = reliable_checkpoint(
         with_text_columns(
-            documents, "text", lambda texts: [pa.nulls(len(texts), pa.string()), *signatures(texts)],
+            documents, "text", lambda texts: [pa.nulls(len(texts), pa.string()), *signatures(texts, percent)],
             "text string, n_shingles long, set_id binary, bands array<struct<key: long, place: long>>",
         ).drop("text")
     )
     named = signed.filter("doc_id IS NOT NULL AND n_shingles > 0")
     sets = named.groupBy("set_id").agg(F.min(F.struct("doc_id", "n_shingles", "bands")).alias("first")).select("set_id", "first.*")
-    links = confirm_pairs(candidate_pairs(sets), documents, percent)
+    links = confirm_pairs(candidate_pairs(sets, percent), documents, percent)
     groups = connected_components(links)
     firsts = named.groupBy("set_id").agg(F.min("doc_id").alias("node"))
     members = firsts.join(groups, "node", "left").select("set_id", F.coalesce("low", "node").alias("component_id"))

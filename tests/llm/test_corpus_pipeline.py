@@ -19,6 +19,7 @@ def test_each_stage_decides(spark, tmp_path):
     docs |= {100: "123 456", 101: None, 102: clean[3] + " more", 103: passage + " " + text(40), 105: text(70) + f" {question} " + text(50), 106: text(20)}
     tail = text(45)
     docs |= {104: f"{tail} {passage}", 107: clean[4]}
+    docs[108] = f"{clean[5]} {text(25)}"  # shares 106 of 131 shingles with its source
     rows = [(k, t, "aa" if k % 3 else None, "s", len(t or "")) for k, t in docs.items()]
     spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long").write.parquet(str(tmp_path / "documents.parquet"))
     spark.createDataFrame([(1, question)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))

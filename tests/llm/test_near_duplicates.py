@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from staybook.llm.components import connected_components
@@ -31,7 +33,8 @@ def edited(pick, words, share):
     return [pick.choice("qrst") + str(pick.random()) if pick.random() < share else w for w in words]
 
 
-def test_groups_agree_with_all_pairs(spark):
+@pytest.mark.parametrize("percent", [85, 80])
+def test_groups_agree_with_all_pairs(spark, percent):
     pick = random.Random(8)
     word = lambda: pick.choice("abcdefgh") + str(pick.randrange(300))
     docs = []
@@ -46,11 +49,11 @@ def test_groups_agree_with_all_pairs(spark):
         (a, b)
         for a in range(len(docs))
         for b in range(a)
-        if sets[a] and sets[b] and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b])
+        if sets[a] and sets[b] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b])
     ]
     want = lowest_reachable(range(len(docs)), links)
     rows = spark.createDataFrame([(k, d, "x") for k, d in enumerate(docs)], "doc_id long, text string, set_id string")
-    got = near_duplicates(rows.repartition(5)).collect()
+    got = near_duplicates(rows.repartition(5), percent).collect()
     assert len(links) > 100
     assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in got} == {
         k: (len(sets[k]), want[k], want[k] == k) for k in range(len(docs))
