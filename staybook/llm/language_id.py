@@ -21,8 +21,9 @@ from staybook.llm.wordscan import CHUNK_BYTES
 
 UNKNOWN = "und"
 FEATURES = 1 << 14
-#: Labelled documents that the classifiers are fitted on, chosen by a hash; about as many are taken.
-TRAINING_ROWS = 20_000
+#: Labelled documents of each language that the classifiers are fitted on. Of a
+#: language with more, about as many are taken, chosen by a hash.
+TRAINING_ROWS = 5_000
 TRAINING_TASKS = 16
 #: Texts whose best language is less likely than this are ambiguous.
 SURE = 0.5
@@ -82,10 +83,16 @@ class LanguageModel:
 
 
 def train(labelled: DataFrame) -> LanguageModel:
-    """Fits the classifiers on `text` and `lang`; rows without a language are left out."""
+    """Fits the classifiers on `text` and `lang`; rows without a language are left out.
+
+    Every language has its own sample, so a rare one is learned in a corpus of any size.
+    """
     labelled = labelled.filter("lang IS NOT NULL").select("text", F.col("lang").cast("string"))
-    share = TRAINING_ROWS / max(1, labelled.count())
-    chosen = labelled.filter(F.pmod(F.xxhash64("text", "lang"), F.lit(1 << 30)) < int(share * (1 << 30))) if share < 1 else labelled
+    place = F.pmod(F.xxhash64("text", "lang"), F.lit(1 << 30))
+    # The lowest place is always in, also where a language has many copies of a few texts.
+    lowest = F.min(F.when(F.col("text").rlike(r"\p{L}"), place))
+    limits = labelled.groupBy("lang").agg(F.greatest(F.lit(TRAINING_ROWS) / F.count("*") * (1 << 30), lowest).alias("limit"))
+    chosen = labelled.join(F.broadcast(limits), "lang").filter(place <= F.col("limit")).select("text", "lang")
 
     def count(batches):
         sums: dict[str, np.ndarray] = {}

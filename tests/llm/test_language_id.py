@@ -6,6 +6,7 @@ import random
 
 import numpy as np
 
+from staybook.llm import language_id
 from staybook.llm.language_id import codewords, identify_languages, keep_identified, train
 
 SYLLABLES = {"aa": "ka lo mi tu ren", "bb": "sch ung ver ß ich", "cc": "ção lh es os mu", "dd": "на ко ря ты вер", "ee": "xi qu zh ang wo", "ff": "ea th ing he wh"}
@@ -29,6 +30,14 @@ def test_unseen_texts(spark):
     assert keep_identified(spark.createDataFrame(new + odd, schema), model).filter("doc_id < 0").count() == 0
 
 
+def test_rare_languages_are_learned(spark, monkeypatch):
+    monkeypatch.setattr(language_id, "TRAINING_ROWS", 20)
+    pick = random.Random(3)
+    rows = [(text(pick, "aa"), "aa") for _ in range(2000)] + [(text(pick, lang), lang) for lang in ("bb", "cc", "dd")]
+    rows += [(text(pick, "ee"), "ee")] * 500
+    assert train(spark.createDataFrame(rows, "text string, lang string")).languages == ["aa", "bb", "cc", "dd", "ee"]
+
+
 def test_nothing_to_learn_from(spark):
     none = spark.createDataFrame([], "text string, lang string")
     assert identify_languages(spark.createDataFrame([("abc",)], "text string"), train(none)).first().lang_pred == "und"
