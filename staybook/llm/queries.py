@@ -8,7 +8,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staybook.llm import decontamination, language_id, near_duplicates, page_text, quality_rules, text_model, url_filter, web_archives
+from staybook.llm import decontamination, filter_audit, language_id, license_scan, manifest, near_duplicates, page_text
+from staybook.llm import quality_rules, text_model, url_filter, web_archives
 from staybook.llm import piece_tokens as tokens
 from staybook.llm import repeated_passages as repeats
 from staybook.session import checkpoint_root
@@ -112,3 +113,37 @@ def text_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     held_out = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(7)) == 2
     documents = read(spark, source_dir, "documents").select("doc_id", "text", F.coalesce(held_out, F.lit(False)).alias("held_out"))
     return text_model.score_texts(documents, documents.filter("NOT held_out"))
+
+
+def license_labels(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Which licences each document names or states, and how much of it is licence wording."""
+    found = license_scan.scan_licenses(read(spark, source_dir, "documents").select("doc_id", "text"))
+    joined = lambda labels: F.array_join(F.array_sort(F.array_distinct(labels)), ",")
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.size("named").cast("long").alias("n_base"),
+        F.array_min("named.start").cast("long").alias("first_word"),
+        F.array_max("named.start").cast("long").alias("last_word"),
+        joined(F.col("named.label")).alias("base_labels"),
+        joined(F.concat("named.label", "accepted.label")).alias("labels"),
+        F.coalesce(F.try_divide("n_covered", "n_words"), F.lit(0.0)).alias("score"),
+        F.size("accepted").cast("long").alias("n_passages"),
+    )
+
+
+def filter_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What each of five text filters removes at each step of every order, to choose which to use and in what order."""
+    counts = filter_audit.count_failures(read(spark, source_dir, "documents"), read(spark, source_dir, "labels"))
+    return filter_audit.audit_orders(counts, "ABCD" + filter_audit.COPIES)
+
+
+def dataset_manifest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A digest and a proof for every document, tested on texts of which half have lost their line breaks."""
+    odd = F.crc32(F.col("doc_id").cast("string")) % 2 != 0
+    current = F.when(odd, F.col("text")).otherwise(F.replace("text", F.lit("\n"), F.lit("")))
+    proven = manifest.build_manifest(read(spark, source_dir, "documents"), current)
+    return proven.select(
+        "doc_id", "leaf", "subroot", "root", manifest.path_digest(F.col("path")).alias("proof_sha256"), "folded_root", "verified",
+        F.size("path").alias("levels"),
+    )
