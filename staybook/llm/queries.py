@@ -84,7 +84,7 @@ def archived_pages(spark: SparkSession, source_dir: str) -> DataFrame:
     """Archives all pages, reads the archives back, and reports how each page was stored."""
     path = f"{checkpoint_root(spark)}/archives-{uuid.uuid4()}"
     web_archives.write_archives(read(spark, source_dir, "pages"), path)
-    captures = web_archives.assemble_captures(web_archives.read_records(spark, path))
+    captures = web_archives.assemble_captures(web_archives.read_records(spark, path).drop("payload"))
     return captures.select(
         web_archives.page_number(F.col("response.record_id")).alias("page_id"),
         "response.payload_bytes",

@@ -131,14 +131,17 @@ def assemble_captures(records: DataFrame) -> DataFrame:
     """Puts each response or revisit together with the records made concurrently with it.
 
     Returns `capture_id` and the structs `response`, `request` and `metadata`, null
-    where there is no such record. A record found twice counts once.
+    where there is no such record. A record found twice counts once. Columns
+    missing from `records`, such as payloads that are not wanted, are missing
+    from the structs.
     """
+    names = [name for name in _NAMES if name in records.columns]
     roles = {"response": ("response", "revisit"), "request": ("request",), "metadata": ("metadata",)}
     one = lambda kinds, name: F.first(F.when(F.col("record_type").isin(*kinds), F.col(name)), ignorenulls=True)
-    parts = [one(kinds, name).alias(f"{role}_{name}") for role, kinds in roles.items() for name in _NAMES]
+    parts = [one(kinds, name).alias(f"{role}_{name}") for role, kinds in roles.items() for name in names]
     rows = records.groupBy(F.coalesce("concurrent_to", "record_id").alias("capture_id")).agg(*parts)
     nested = [
-        F.when(F.col(f"{role}_record_id").isNotNull(), F.struct(*(F.col(f"{role}_{n}").alias(n) for n in _NAMES))).alias(role)
+        F.when(F.col(f"{role}_record_id").isNotNull(), F.struct(*(F.col(f"{role}_{n}").alias(n) for n in names))).alias(role)
         for role in roles
     ]
     return rows.select("capture_id", *nested)
