@@ -174,7 +174,7 @@ def remove_repeated_passages(documents: DataFrame, window: int = WINDOW, keep_la
     unsettled = index.join(shared, "mark", "left_semi").select(F.col("first").alias("doc_id"), _places("span."), "span.size")
     boundary = unsettled.groupBy("doc_id").agg(F.collect_list(F.struct("start", "size")).alias("open"))
 
-    windows = documents.join(boundary, "doc_id", "left").mapInArrow(_boundary_windows(window), "hash long, doc_id long, start int")
+    windows = everything.join(boundary, "doc_id", "left").mapInArrow(_boundary_windows(window), "hash long, doc_id long, start int")
     firsts = windows.groupBy("hash").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).filter("first < last")
     more = windows.join(firsts, "hash").filter("first < doc_id").select("doc_id", "start", F.lit(1).alias("size"))
 
