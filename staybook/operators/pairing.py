@@ -27,6 +27,9 @@ from pyspark.sql import functions as F
 INTAKE_ATTRS = ("animal_type", "breed_standardized", "age_group")
 OUTCOME_ATTRS = ("outcome_type", "outcome_subtype")
 
+# What pairing needs to know of the next row, and where linked rows hold it.
+NEXT_FIELDS = {"next_day": "next.day", "next_starts": "next.n_starts", "next_end": "next.end_attrs"}
+
 
 def _choice_struct(cols: Sequence[str]) -> Column:
     """Struct whose ordering picks one row among same-day ties: the attribute
@@ -119,23 +122,33 @@ def _stays(
     )
 
 
-def timed_stays(intakes: DataFrame, outcomes: DataFrame, key: str = "animal_id") -> DataFrame:
-    """Stays paired by time of day, from logs with intake_time and outcome_time:
-    an animal that leaves and returns on one date keeps both stays.
+def linked_times(times: DataFrame, key: str = "animal_id") -> DataFrame:
+    """Adds what the rows before and after each (key, day) row hold, as structs `previous` and `next`.
 
-    Events are paired within each animal's day first.  Only a day's first and
-    last time then take part in the window over the whole animal, so a hot id
+    Rows are linked within each entity's calendar day first.  Only a day's first
+    and last row then take part in the window over the whole entity, so a hot id
     brings two rows per calendar day to it, not all of its events.
     """
-    times = day_summaries(intakes, outcomes, key, "intake_time", "outcome_time")
-    in_day = W.partitionBy(key, F.to_date("day")).orderBy("day")
-    linked = with_next(times, in_day).withColumn("previous_day", F.lag("day").over(in_day))
-    closes_day = F.col("next_day").isNull()
-    ends = linked.where(closes_day | F.col("previous_day").isNull())
-    ends = ends.select(*times.columns, closes_day.alias("closes_day"))
-    across = with_next(ends, W.partitionBy(key).orderBy("day")).where("closes_day").drop("closes_day")
-    rows = linked.where(~closes_day).drop("previous_day").unionByName(across)
-    return _stays(rows, key, INTAKE_ATTRS, OUTCOME_ATTRS, "intake_time", "outcome_time", "length_of_stay")
+    row = F.struct(*[F.col(c) for c in times.columns if c != key])
+    in_day, whole = W.partitionBy(key, F.to_date("day")).orderBy("day"), W.partitionBy(key).orderBy("day")
+    linked = times.withColumns({"previous": F.lag(row).over(in_day), "next": F.lead(row).over(in_day)})
+    inner = F.col("previous").isNotNull() & F.col("next").isNotNull()
+    edges = linked.where(~inner).withColumns({
+        "previous": F.coalesce("previous", F.lag(row).over(whole)),
+        "next": F.coalesce("next", F.lead(row).over(whole)),
+    })
+    return linked.where(inner).unionByName(edges)
+
+
+def timed_stays(
+    intakes: DataFrame, outcomes: DataFrame, key: str = "animal_id", start_attrs: Sequence[str] = INTAKE_ATTRS
+) -> DataFrame:
+    """Stays paired by time of day, from logs with intake_time and outcome_time:
+    an animal that leaves and returns on one date keeps both stays.  The stays
+    carry the intake's ``start_attrs``."""
+    times = linked_times(day_summaries(intakes, outcomes, key, "intake_time", "outcome_time", start_attrs), key)
+    rows = times.withColumns({n: F.col(c) for n, c in NEXT_FIELDS.items()})
+    return _stays(rows, key, start_attrs, OUTCOME_ATTRS, "intake_time", "outcome_time", "length_of_stay")
 
 
 def animal_stays(intakes: DataFrame, outcomes: DataFrame) -> DataFrame:

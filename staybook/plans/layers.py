@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staybook.operators import cleaning, metrics, pairing
+from staybook.operators import cleaning, metrics, pairing, presence
 from staybook.sources.logs import read_log
 from staybook.sources.tables import replace_table
 
@@ -110,11 +110,27 @@ def candidate_pair_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     return pairing.candidate_pair_counts(intakes, outcomes)
 
 
+def timed_frames(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Lazy silver intakes and outcomes with their times of day."""
+    return (
+        cleaning.timed_intakes(read_log(spark, source_dir, "intakes")),
+        cleaning.timed_outcomes(read_log(spark, source_dir, "outcomes")),
+    )
+
+
 def timed_stays(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stays paired by time of day, so that leaving and returning on one date keeps both stays."""
-    intakes = cleaning.timed_intakes(read_log(spark, source_dir, "intakes"))
-    outcomes = cleaning.timed_outcomes(read_log(spark, source_dir, "outcomes"))
-    return pairing.timed_stays(intakes, outcomes)
+    return pairing.timed_stays(*timed_frames(spark, source_dir))
+
+
+def shelter_census(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Animals in the shelter at the end of every day, per animal type."""
+    return presence.shelter_census(*timed_frames(spark, source_dir))
+
+
+def unmatched_events(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Intakes and outcomes that belong to no stay, each with the reason."""
+    return presence.unmatched_events(*timed_frames(spark, source_dir))
 
 
 def intake_outcome_mix(spark: SparkSession, source_dir: str) -> DataFrame:
