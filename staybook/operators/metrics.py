@@ -93,11 +93,16 @@ def capacity_trends(intakes: DataFrame, outcomes: DataFrame) -> DataFrame:
     """Monthly intakes, outcomes, net_flow and cumulative_net_change, the
     running sum of net flow from zero (not a headcount).  Every event counts,
     paired or not.  Null-month rows sort last and carry the overall sum.
+    """
+    return with_running_total(monthly_net_flow(monthly_event_counts(intakes, outcomes)))
+
+
+def with_running_total(flow: DataFrame) -> DataFrame:
+    """Monthly rows in order, with the running sum of their net flow.
 
     The running total is a window without partitioning over one row per
     month: the data is bounded by the calendar span, not by the event count.
     """
-    flow = monthly_net_flow(monthly_event_counts(intakes, outcomes))
     w = W.orderBy(F.col("month").asc_nulls_last())
     return flow.select(
         "month", "intakes", "outcomes", "net_flow",

@@ -34,7 +34,7 @@ NEXT_FIELDS = {"next_day": "next.day", "next_starts": "next.n_starts", "next_end
 def _choice_struct(cols: Sequence[str]) -> Column:
     """Struct whose ordering picks one row among same-day ties: the attribute
     values with nulls as empty text first, then the values themselves."""
-    keys = [F.coalesce(F.col(c), F.lit("")).alias(f"_k{i}") for i, c in enumerate(cols)]
+    keys = [F.coalesce(F.col(c).cast("string"), F.lit("")).alias(f"_k{i}") for i, c in enumerate(cols)]
     return F.struct(*keys, *[F.col(c) for c in cols])
 
 

@@ -8,12 +8,13 @@ not kept by a read).
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staybook.operators import cleaning, metrics, pairing, presence
+from staybook.operators import cleaning, likelihood, metrics, pairing, presence
 from staybook.sources.logs import read_log
 from staybook.sources.tables import replace_table
 
@@ -133,6 +134,11 @@ def unmatched_events(spark: SparkSession, source_dir: str) -> DataFrame:
     return presence.unmatched_events(*timed_frames(spark, source_dir))
 
 
+def adoption_likelihood(spark: SparkSession, source_dir: str, cutoff: dt.datetime = dt.datetime(2017, 1, 1)) -> DataFrame:
+    """How likely each arrival since ``cutoff`` is to end in adoption, learned from stays that ended before."""
+    return likelihood.adoption_likelihood(*timed_frames(spark, source_dir), cutoff)
+
+
 def intake_outcome_mix(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly share of each intake type and outcome type, both logs on the same months."""
     intakes, outcomes = silver_frames(spark, source_dir)

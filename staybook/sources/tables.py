@@ -54,12 +54,25 @@ def replace_table(df: DataFrame, name: str, partition_by: Sequence[str] = ()) ->
     return _registered(spark, name, path)
 
 
+def append_table(df: DataFrame, name: str) -> DataFrame:
+    """Add the rows of ``df`` to the newest version of table ``name`` and return
+    the table read back.  Frames read before keep to the files they know."""
+    spark = df.sparkSession
+    path = _newest(spark, name)
+    df.write.mode("append").parquet(path)
+    return _registered(spark, name, path)
+
+
 def read_table(spark: SparkSession, name: str) -> DataFrame:
     """Read table ``name`` and register it as a temporary view."""
+    return _registered(spark, name, _newest(spark, name))
+
+
+def _newest(spark: SparkSession, name: str) -> str:
     path = latest_version(spark, table_path(spark, name))
     if path is None:
         raise FileNotFoundError(f"Table {name} has no complete version")
-    return _registered(spark, name, path)
+    return path
 
 
 def _registered(spark: SparkSession, name: str, path: str) -> DataFrame:
