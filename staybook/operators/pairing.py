@@ -21,7 +21,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
-from pyspark.sql import WindowSpec
 from pyspark.sql import functions as F
 
 INTAKE_ATTRS = ("animal_type", "breed_standardized", "age_group")
@@ -76,22 +75,14 @@ def day_summaries(
     )
 
 
-def pair_days(
-    days: DataFrame,
-    key: str = "animal_id",
-    start_attrs: Sequence[str] = INTAKE_ATTRS,
-    end_attrs: Sequence[str] = OUTCOME_ATTRS,
-    start_date: str = "intake_date",
-    end_date: str = "outcome_date",
-    length: str = "length_of_stay",
-) -> DataFrame:
+def pair_days(days: DataFrame, key: str = "animal_id") -> DataFrame:
     """Stays from :func:`day_summaries` rows (one window over each key's days)."""
-    days = with_next(days, W.partitionBy(key).orderBy("day"))
-    return _stays(days, key, start_attrs, end_attrs, start_date, end_date, length)
+    return stays_of_linked_days(with_next(days, key), key)
 
 
-def with_next(days: DataFrame, order: WindowSpec) -> DataFrame:
-    """Adds what the next row in ``order`` holds: next_day, next_starts, next_end."""
+def with_next(days: DataFrame, key: str = "animal_id") -> DataFrame:
+    """Adds what the key's next day row holds: next_day, next_starts, next_end."""
+    order = W.partitionBy(key).orderBy("day")
     return days.select(
         "*",
         F.lead("day").over(order).alias("next_day"),
@@ -100,6 +91,11 @@ def with_next(days: DataFrame, order: WindowSpec) -> DataFrame:
     )
 
 
+def stays_of_linked_days(days: DataFrame, key: str = "animal_id") -> DataFrame:
+    """Stays from the rows of :func:`with_next`; no row needs another one any more."""
+    return _stays(days, key, INTAKE_ATTRS, OUTCOME_ATTRS, "intake_date", "outcome_date", "length_of_stay")
+
+
 def _stays(
     days: DataFrame, key: str, start_attrs: Sequence[str], end_attrs: Sequence[str], start: str, end: str, length: str
 ) -> DataFrame:

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staybook.operators import sampling
+from staybook.operators import cleaning, sampling
+from staybook.session import reliable_checkpoint
 from staybook.sources.logs import read_log, read_raw_logs
 from staybook.sources.tables import csv_export_sorted as write_sorted_csv
-from staybook.sources.tables import new_version, read_csv_text, replace_table, table_path
+from staybook.sources.tables import complete_versions, new_version, read_csv_text, replace_table, table_path
 from staybook.shelter import SAMPLE_SEED, SAMPLE_SIZE
 
 HISTORY_COLUMNS = ("animal_id", "name", "datetime", "animal_type", "breed", "color", "event_type", "age_text")
@@ -26,6 +27,21 @@ def table_replace(spark: SparkSession, source_dir: str) -> DataFrame:
     return replace_table(raw, "raw_intakes")
 
 
+def table_retention(spark: SparkSession, source_dir: str, keep: int = 3) -> DataFrame:
+    """Replace table ``outcomes_to_date`` with the cleaned outcomes up to each
+    year, one year after the other, and read back the versions that are kept:
+    version (from 1), year, row_count."""
+    outcomes = reliable_checkpoint(cleaning.silver_outcomes(read_log(spark, source_dir, "outcomes")))
+    year = F.year("outcome_date")
+    years = [r[0] for r in outcomes.select(year).distinct().dropna().orderBy(year).collect()]
+    for last in years:
+        replace_table(outcomes.where(year <= last), "outcomes_to_date", keep=keep)
+    kept = complete_versions(spark, table_path(spark, "outcomes_to_date")).get("", [])[: min(keep, len(years))]
+    numbered = zip(range(len(years), 0, -1), reversed(years), kept)
+    rows = [(number, last, spark.read.parquet(path).count()) for number, last, path in numbered]
+    return spark.createDataFrame(rows, "version long, year int, row_count long").orderBy("version")
+
+
 def export_and_read(df: DataFrame, name: str) -> DataFrame:
     """Export ``df`` as a headed CSV ordered by animal_id then datetime, and read
     it back as text in file order (part files in name order, rows in sort order)."""

@@ -2,9 +2,11 @@
 
 A named table is a folder under the session's table root that holds one
 sub-folder per version.  Replacing a table writes a new version beside the old
-ones; it counts once its files are complete.  Results read from an earlier
-version stay readable, several jobs may replace a table at once, and a write
-that stops part-way leaves the table as it was.  Old versions are left to the
+ones; it counts once its files are complete.  Several jobs may replace a table at
+once, and a write that stops part-way leaves the table as it was.
+
+The last versions stay readable for results that still use them.  Older ones are
+removed if this process wrote them; those of earlier runs are left to the
 storage's own retention rules.
 """
 
@@ -12,6 +14,7 @@ from __future__ import annotations
 
 import time
 import uuid
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +24,12 @@ from staybook.functions.nulls import null_tokens_to_null
 from staybook.session import warehouse_root
 from staybook.shelter import NULL_TOKENS
 
+# Versions of a table that stay readable.
+KEPT_VERSIONS = 10
+
+# Versions written by this process; only these may be removed again.
+_written: set[str] = set()
+
 
 def table_path(spark: SparkSession, name: str) -> str:
     return f"{warehouse_root(spark)}/{name}"
@@ -28,29 +37,62 @@ def table_path(spark: SparkSession, name: str) -> str:
 
 def new_version(folder: str) -> str:
     """A path for the next version of the table in ``folder``; later ones sort higher."""
-    return f"{folder}/version-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    name = f"version-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    _written.add(f"{folder}/{name}")
+    return f"{folder}/{name}"
 
 
-def latest_version(spark: SparkSession, folder: str) -> str | None:
-    """The newest complete version of the table in ``folder``, in any store Spark can reach."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+def _found(spark: SparkSession, pattern: str) -> list[str]:
+    """Paths that fit ``pattern``, in any store Spark can reach."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
     store = path.getFileSystem(spark._jsc.hadoopConfiguration())
-    if not store.exists(path):
-        return None
-    names = sorted((f.getPath().getName() for f in store.listStatus(path)), reverse=True)
-    marker = lambda name: spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/{name}/_SUCCESS")
-    return next((f"{folder}/{n}" for n in names if n.startswith("version-") and store.exists(marker(n))), None)
+    return [f.getPath().toString() for f in store.globStatus(path) or ()]
+
+
+def complete_versions(spark: SparkSession, folder: str, part: str = "") -> dict[str, list[str]]:
+    """The complete versions of the table in ``folder``, newest first.
+
+    With the name of a partition column as ``part``, the versions of each of its
+    partitions; a version may hold some of them only.  Without one, all versions
+    are listed under an empty name.
+    """
+    names = sorted((path.split("/")[-2] for path in _found(spark, f"{folder}/version-*/_SUCCESS")), reverse=True)
+    if not part:
+        return {"": [f"{folder}/{name}" for name in names]} if names else {}
+    parts = defaultdict(list)
+    for path in sorted(_found(spark, f"{folder}/version-*/{part}=*"), reverse=True):
+        version, name = path.split("/")[-2:]
+        if version in names:
+            parts[name].append(f"{folder}/{version}/{name}")
+    return parts
+
+
+def latest_version(spark: SparkSession, folder: str) -> str | None:
+    """The newest complete version of the table in ``folder``."""
+    return next(iter(complete_versions(spark, folder).get("", ())), None)
+
+
+def remove_old_versions(spark: SparkSession, folder: str, keep: int = KEPT_VERSIONS, part: str = "") -> None:
+    """Removes all but the ``keep`` newest versions of a table, or of each of its
+    partitions, as far as this process wrote them."""
+    for paths in complete_versions(spark, folder, part).values():
+        for old in paths[keep:]:
+            if (old.rsplit("/", 1)[0] if part else old) in _written:
+                path = spark._jvm.org.apache.hadoop.fs.Path(old)
+                path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
-def replace_table(df: DataFrame, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def replace_table(df: DataFrame, name: str, partition_by: Sequence[str] = (), keep: int = KEPT_VERSIONS) -> DataFrame:
     """Write ``df`` as table ``name``, replacing any earlier version, and return
-    the table read back (registered as a temporary view of the same name)."""
+    the table read back (registered as a temporary view of the same name).  The
+    last ``keep`` versions stay readable."""
     spark = df.sparkSession
     path = new_version(table_path(spark, name))
     writer = df.write
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
+    remove_old_versions(spark, table_path(spark, name), keep)
     return _registered(spark, name, path)
 
 

@@ -3,18 +3,21 @@
 Both logs are read as append-only file streams.  State lives in Spark's state
 store under a checkpoint folder below ``spark.checkpoint.dir``, so a restarted
 query resumes from its last committed batch without losing or repeating rows.
-After each micro-batch a ``foreachBatch`` sink rewrites the result table whole
-from the complete aggregate, which makes a replayed batch harmless.
+A batch that is run again writes the same result once more, which is harmless.
 
 * Capacity: rows are projected to their silver form and de-duplicated across
-  batches on the whole silver row (copies may arrive in different batches);
-  the distinct rows are counted per month.  The aggregate has one row per
-  month, and the running total is computed on it in the sink.
+  batches on a digest of the whole silver row (copies may arrive in different
+  batches); the distinct rows are counted per month.  The aggregate has one row
+  per month and is written whole after each batch, with its running total.
 * Stays: each event becomes its (animal, day) summary; the state store keeps
-  one merged summary per animal-day, and the sink pairs every animal's days
-  again.  A late row only changes its own day's summary, and re-pairing from
-  the summaries revises exactly the stays that the row breaks or creates.
+  one merged summary per animal-day.  The result is kept in buckets of animals.
+  After a batch, only the buckets of the animals it names are paired again and
+  written.  A late row only changes its own day's summary, and pairing from the
+  summaries revises exactly the stays that the row breaks or creates.
   Summaries merge by max and min, so exact repeats need no de-duplication.
+
+``start_*`` functions return the running query, ``read_*`` functions the result
+so far.
 """
 
 from __future__ import annotations
@@ -24,12 +27,19 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from staybook.functions.dates import month_start
 from staybook.functions.nulls import null_tokens_to_null
 from staybook.operators import cleaning, pairing
-from staybook.session import checkpoint_root, warehouse_root
-from staybook.sources.tables import latest_version, new_version
+from staybook.session import checkpoint_root, reliable_checkpoint, warehouse_root
+from staybook.sources.tables import complete_versions, latest_version, new_version, remove_old_versions
+
+# Buckets of animals in the result of the stay stream.  The number belongs to the
+# stored result; more of them make a bucket cheaper to write again.
+STAY_BUCKETS = 64
+# Results of earlier batches that stay readable.
+KEPT_RESULTS = 3
 
 
 def _stream(spark: SparkSession, path: str, max_files: int | None) -> DataFrame:
@@ -52,19 +62,13 @@ def _tag(*parts: str) -> str:
     return hashlib.sha1("\n".join(parts).encode()).hexdigest()[:12]
 
 
-def _run(query_df: DataFrame, sink, checkpoint: str, available_now: bool, out: str) -> None:
-    writer = query_df.writeStream.outputMode("complete").foreachBatch(sink).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    q = writer.start()
-    if available_now:
-        q.awaitTermination()
-        spark = query_df.sparkSession
-        if latest_version(spark, out) is None:
-            if _has_files(spark, f"{checkpoint}/commits"):
-                raise RuntimeError(f"The result in {out} is lost; remove {checkpoint} to build it again")
-            # no batch has run yet (the sources hold no files): publish the
-            # empty result, as an empty batch would
-            sink(spark.createDataFrame([], query_df.schema), -1)
+def _start(rows: DataFrame, mode: str, sink, place: tuple[str, str], every: str | None) -> StreamingQuery:
+    """Runs ``sink`` after each batch: as often as ``every`` says, or until all present files are read."""
+    checkpoint, out = place
+    if latest_version(rows.sparkSession, out) is None and _has_files(rows.sparkSession, f"{checkpoint}/commits"):
+        raise RuntimeError(f"The result in {out} is lost; remove {checkpoint} to build it again")
+    writer = rows.writeStream.outputMode(mode).foreachBatch(sink).option("checkpointLocation", checkpoint)
+    return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
 
 
 def _has_files(spark: SparkSession, folder: str) -> bool:
@@ -84,56 +88,85 @@ def capacity_from_monthly(monthly: DataFrame) -> DataFrame:
     ).withColumn("cumulative_net_change", F.sum("net_flow").over(w).cast("long"))
 
 
-def capacity_stream(
-    spark: SparkSession, intakes_path: str, outcomes_path: str, max_files: int | None = None, available_now: bool = True
-) -> DataFrame:
-    """Keep monthly capacity figures current while both logs arrive as streams.
-
-    Returns the result table (month order); with ``available_now`` the stream
-    first processes everything present and stops.
-    """
-    checkpoint, out = _place(spark, "capacity_stream", intakes_path, outcomes_path)
+def start_capacity_stream(
+    spark: SparkSession, intakes_path: str, outcomes_path: str, max_files: int | None = None, every: str | None = "10 seconds"
+) -> StreamingQuery:
+    """Keep monthly capacity figures current while both logs arrive as streams."""
+    place = _place(spark, "capacity", intakes_path, outcomes_path)
     si = cleaning.project_intakes(_stream(spark, intakes_path, max_files))
     so = cleaning.project_outcomes(_stream(spark, outcomes_path, max_files))
-    rows = si.select(
-        F.lit("i").alias("side"),
-        month_start(F.col("intake_date")).alias("month"),
-        F.to_json(F.struct(*si.columns)).alias("row_key"),
-    ).unionByName(
-        so.select(
-            F.lit("o").alias("side"),
-            month_start(F.col("outcome_date")).alias("month"),
-            F.to_json(F.struct(*so.columns)).alias("row_key"),
-        )
-    )
+
+    def row(log: DataFrame, side: str, day: str) -> DataFrame:
+        digest = F.unhex(F.sha2(F.to_json(F.struct(*log.columns)), 256))
+        return log.select(F.lit(side).alias("side"), month_start(F.col(day)).alias("month"), digest.alias("row_key"))
+
     monthly = (
-        rows.dropDuplicates(["side", "row_key"])
+        row(si, "i", "intake_date").unionByName(row(so, "o", "outcome_date"))
+        .dropDuplicates(["side", "row_key"])
         .groupBy("month", F.when(F.col("month").isNull(), F.col("side")).alias("_null_side"))
         .agg(F.count_if(F.col("side") == "i").alias("intakes"), F.count_if(F.col("side") == "o").alias("outcomes"))
     )
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        capacity_from_monthly(batch).write.parquet(new_version(out))
+        capacity_from_monthly(batch).write.parquet(new_version(place[1]))
+        remove_old_versions(spark, place[1], KEPT_RESULTS)
 
-    _run(monthly, sink, checkpoint, available_now, out)
-    return spark.read.parquet(latest_version(spark, out)).orderBy(F.col("month").asc_nulls_last())
+    return _start(monthly, "complete", sink, place, every)
 
 
-def stay_stream(
-    spark: SparkSession, intakes_path: str, outcomes_path: str, max_files: int | None = None, available_now: bool = True
-) -> DataFrame:
+def read_capacity(spark: SparkSession, intakes_path: str, outcomes_path: str) -> DataFrame:
+    """The capacity figures after the last finished batch, in month order."""
+    path = latest_version(spark, _place(spark, "capacity", intakes_path, outcomes_path)[1])
+    if path is None:
+        return capacity_from_monthly(spark.createDataFrame([], "month date, intakes long, outcomes long"))
+    return spark.read.parquet(path).orderBy(F.col("month").asc_nulls_last())
+
+
+def capacity_stream(spark: SparkSession, intakes_path: str, outcomes_path: str, max_files: int | None = None) -> DataFrame:
+    """Process everything that has arrived in both logs and return the capacity figures."""
+    start_capacity_stream(spark, intakes_path, outcomes_path, max_files, every=None).awaitTermination()
+    return read_capacity(spark, intakes_path, outcomes_path)
+
+
+def start_stay_stream(
+    spark: SparkSession, intakes_path: str, outcomes_path: str, max_files: int | None = None, every: str | None = "10 seconds"
+) -> StreamingQuery:
     """Maintain completed stays while both logs arrive as streams, revising the
-    pairs that late rows change.  Returns the result table."""
-    checkpoint, out = _place(spark, "stay_stream", intakes_path, outcomes_path)
+    pairs that late rows change."""
+    place = _place(spark, "stays", intakes_path, outcomes_path)
     si = cleaning.project_intakes(_stream(spark, intakes_path, max_files))
     so = cleaning.project_outcomes(_stream(spark, outcomes_path, max_files))
     days = pairing.day_summaries(si, so)
+    bucket = F.pmod(F.xxhash64("animal_id"), F.lit(STAY_BUCKETS)).cast("int")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        pairing.pair_days(batch).write.parquet(new_version(out))
-
-    _run(days, sink, checkpoint, available_now, out)
-    return spark.read.parquet(latest_version(spark, out))
+        changed = reliable_checkpoint(batch.withColumn("bucket", bucket))
+        stored = complete_versions(spark, place[1], "bucket")
+        named = [f"bucket={r[0]}" for r in changed.select("bucket").distinct().collect()]
+        paths = [stored[name][0] for name in named if name in stored]
+        rows = changed
+        if paths:
+            before = spark.read.parquet(*paths).select(*days.columns).withColumn("bucket", bucket)
+            rows = before.join(changed, ["animal_id", "day"], "left_anti").unionByName(changed)
+        pairing.with_next(rows).write.partitionBy("bucket").parquet(new_version(place[1]))
+        remove_old_versions(spark, place[1], KEPT_RESULTS, "bucket")
+
+    return _start(days, "update", sink, place, every)
+
+
+def read_stays(spark: SparkSession, intakes_path: str, outcomes_path: str) -> DataFrame:
+    """The completed stays after the last finished batch."""
+    parts = complete_versions(spark, _place(spark, "stays", intakes_path, outcomes_path)[1], "bucket")
+    if not parts:
+        logs = (null_tokens_to_null(spark.read.parquet(path)).limit(0) for path in (intakes_path, outcomes_path))
+        return pairing.animal_stays(cleaning.project_intakes(next(logs)), cleaning.project_outcomes(next(logs)))
+    return pairing.stays_of_linked_days(spark.read.parquet(*[paths[0] for paths in parts.values()]))
+
+
+def stay_stream(spark: SparkSession, intakes_path: str, outcomes_path: str, max_files: int | None = None) -> DataFrame:
+    """Process everything that has arrived in both logs and return the completed stays."""
+    start_stay_stream(spark, intakes_path, outcomes_path, max_files, every=None).awaitTermination()
+    return read_stays(spark, intakes_path, outcomes_path)
 
 
 def _log_glob(source_dir: str, name: str) -> str:

@@ -10,6 +10,7 @@ import tempfile
 import pyarrow.parquet as pq
 
 from staybook.operators import cleaning, metrics, pairing
+from staybook.sources import tables
 from staybook.sources.logs import read_log
 from staybook.streaming import jobs
 from tests.conftest import data_dir
@@ -123,3 +124,35 @@ def test_late_row_counts_in_its_own_month(spark):
     got = [tuple(r) for r in jobs.capacity_stream(spark, i_dir + "/*", o_dir + "/*").collect()]
     jan, mar = datetime.date(2020, 1, 1), datetime.date(2020, 3, 1)
     assert got == [(jan, 1, 0, 1, 1), (mar, 2, 1, 1, 2)]
+
+
+def test_continuous_stream_updates_one_bucket(spark):
+    """A running query takes up new files; a batch that names one animal writes its bucket alone."""
+    from staybook.shelter import INTAKE_COLUMNS, OUTCOME_COLUMNS
+
+    root = tempfile.mkdtemp(prefix="streams-run-", dir="/tmp")
+    i_dir, o_dir = os.path.join(root, "intakes"), os.path.join(root, "outcomes")
+
+    def event(columns, animal, day, fraction=""):
+        values = {"animal_id": animal, "datetime": f"2020-01-{day:02d}T10:00:00{fraction}", "animal_type": "Dog"}
+        return tuple(values.get(c) for c in columns)
+
+    animals = [f"A{k}" for k in range(40)]
+    write_rows(spark, [event(INTAKE_COLUMNS, a, 1, ".000") for a in animals], INTAKE_COLUMNS, i_dir, "batch0")
+    write_rows(spark, [event(OUTCOME_COLUMNS, "B", 1)], OUTCOME_COLUMNS, o_dir, "batch0")
+    paths = (i_dir + "/*", o_dir + "/*")
+    assert jobs.read_stays(spark, *paths).count() == 0 and jobs.read_capacity(spark, *paths).count() == 0
+    query = jobs.start_stay_stream(spark, *paths, every="100 milliseconds")
+    try:
+        query.processAllAvailable()
+        folder = jobs._place(spark, "stays", *paths)[1]
+        first = tables.complete_versions(spark, folder, "bucket")
+        for day in range(2, 8):
+            write_rows(spark, [event(OUTCOME_COLUMNS, "A7", day)], OUTCOME_COLUMNS, o_dir, f"batch{day}")
+            query.processAllAvailable()
+            assert [(r.animal_id, r.length_of_stay) for r in jobs.read_stays(spark, *paths).collect()] == [("A7", 1)]
+    finally:
+        query.stop()
+    last = tables.complete_versions(spark, folder, "bucket")
+    changed = [name for name in first if last[name] != first[name]]
+    assert len(first) > 10 and len(changed) == 1 and len(last[changed[0]]) == jobs.KEPT_RESULTS
