@@ -4,8 +4,11 @@ Every hash function gives two signature values, the lowest and the highest hash
 of a document's shingles, so half as many functions are evaluated as with plain
 min-hashing. Documents that agree on a band of the signature are compared on
 their full shingle sets, but never all pairs of a band: each document meets the
-band's first document and its neighbour in signature order. Both numbers grow
-with the documents, not with the square of a group.
+band's first document and its neighbour in signature order. Most copies are
+linked by that. Where a band still holds documents of several groups, those
+outside its largest group are compared with all of the band, by their signatures
+first. So no link between groups is left out, and a group that already hangs
+together is not compared with itself.
 """
 
 from __future__ import annotations
@@ -30,6 +33,10 @@ FUNCTIONS, BAND = 72, 6
 MISSED = 2e-5
 #: Documents compared with one other document in a single task.
 GROUP = 500
+#: Documents of a band that one task compares with GROUP others.
+PART = 10_000
+#: Share of the signature values by which a pair may fall short of its similarity: five standard deviations.
+SLACK = 0.16
 
 
 def shingle_sets(words: Words) -> list[np.ndarray]:
@@ -83,17 +90,20 @@ def _band_columns(signatures: np.ndarray, size: int) -> tuple[np.ndarray, np.nda
 
 
 def signatures(texts: pa.Array, percent: int) -> list[pa.Array]:
-    """Per text: the size of its shingle set, a digest of the set, and its bands."""
+    """Per text: the size of its shingle set, a digest of the set, its bands, and a byte of each signature value."""
     sets = shingle_sets(scan(texts, WORDS))
     sizes = np.array([len(s) for s in sets], np.int64)
     digests = [mix(mix(s).sum(keepdims=True) ^ np.uint64(len(s))).tobytes() + s.sum().tobytes() if len(s) else None for s in sets]
-    keys, order = _band_columns(np.array([_signature(s) for s in sets if len(s)], np.uint32).reshape(-1, 2 * FUNCTIONS), band_size(percent))
+    values = np.array([_signature(s) for s in sets if len(s)], np.uint32).reshape(-1, 2 * FUNCTIONS)
+    keys, order = _band_columns(values, band_size(percent))
+    sketches = iter(mix(values.astype(np.uint64)).astype(np.uint8))
     fields = [pa.array(x.ravel().view(np.int64)) for x in (keys, order)]
     starts = np.r_[0, np.cumsum((sizes > 0) * keys.shape[1])]
     return [
         pa.array(sizes),
         pa.array(digests, pa.binary()),
         pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.StructArray.from_arrays(fields, ["key", "place"])),
+        pa.array([next(sketches).tobytes() if len(s) else None for s in sets], pa.binary()),
     ]
 
 
@@ -116,20 +126,64 @@ def _neighbours(percent: int):
     return run
 
 
-def candidate_pairs(sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs worth comparing among documents with different shingle sets, at most two per document and band."""
+def shared_bands(sets: DataFrame) -> DataFrame:
+    """The bands of each document that others have too, with the first document of each and how many there are."""
     bands = sets.select("doc_id", "n_shingles", F.explode("bands").alias("band")).select("doc_id", "n_shingles", "band.*")
     shared = (
         bands.groupBy("key")
         .agg(F.min("doc_id").alias("first"), F.min_by("n_shingles", "doc_id").alias("first_size"), F.count("*").alias("n"))
         .filter("n > 1")
-        .drop("n")
     )
-    rows = bands.join(shared, "key").repartitionByRange("key", "place", "doc_id").sortWithinPartitions("key", "place", "doc_id")
+    return bands.join(shared, "key")
+
+
+def candidate_pairs(bands: DataFrame, percent: int) -> DataFrame:
+    """The first pairs to compare: at most two per document and band."""
+    rows = bands.repartitionByRange("key", "place", "doc_id").sortWithinPartitions("key", "place", "doc_id")
     pairs = rows.select("doc_id", "n_shingles", "key", "first", "first_size").mapInArrow(_neighbours(percent), "low long, high long")
     return pairs.distinct()
 
 
+def _alike(percent: int):
+    """Pairs of different groups whose signatures agree about as much as those of near copies."""
+    least = (percent / 100 - SLACK) * 2 * FUNCTIONS
+
+    def run(rows: pa.Table) -> pa.Table:
+        doc, group, size = (rows.column(name).to_numpy() for name in ("doc_id", "component", "n_shingles"))
+        sketches = np.frombuffer(b"".join(rows.column("sketch").to_pylist()), np.uint8).reshape(len(doc), -1)
+        low, high = [], []
+        for k in np.flatnonzero(rows.column("outside").to_numpy()):
+            fits = (group != group[k]) & (100 * np.minimum(size, size[k]) >= percent * np.maximum(size, size[k]))
+            others = np.flatnonzero(fits)
+            others = others[(sketches[others] == sketches[k]).sum(axis=1) >= least]
+            low.append(np.minimum(doc[others], doc[k]))
+            high.append(np.maximum(doc[others], doc[k]))
+        none = [np.zeros(0, np.int64)]
+        return pa.table({"low": np.concatenate(low + none), "high": np.concatenate(high + none)})
+
+    return run
+
+
+def pairs_between_groups(bands: DataFrame, sets: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """Pairs left to compare in bands that hold documents of several groups.
+
+    Documents outside the largest group of a band are dealt out, GROUP to a task,
+    and each task also gets up to PART documents of the whole band.
+    """
+    rows = bands.filter("n > 2").select("key", "doc_id").join(groups.select(F.col("node").alias("doc_id"), "low"), "doc_id", "left")
+    rows = rows.select("key", "doc_id", F.coalesce("low", "doc_id").alias("component"))
+    sizes = rows.groupBy("key", "component").agg(F.count("*").alias("n")).groupBy("key")
+    sizes = sizes.agg(F.max_by("component", F.struct("n", "component")).alias("largest"), F.max("n").alias("most"), F.sum("n").alias("n"))
+    open_bands = sizes.filter("most < n").withColumns({"blocks": F.ceil((F.col("n") - F.col("most")) / GROUP), "parts": F.ceil(F.col("n") / PART)})
+    rows = rows.join(open_bands, "key").join(sets.select("doc_id", "n_shingles", "sketch"), "doc_id")
+    own = lambda n: F.pmod(F.xxhash64("doc_id"), n)
+    every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
+    columns = ["key", "doc_id", "component", "n_shingles", "sketch"]
+    outside = rows.filter("component != largest").select(*columns, F.lit(True).alias("outside"), own("blocks").alias("block"), every("parts").alias("part"))
+    whole = rows.select(*columns, F.lit(False).alias("outside"), own("parts").alias("part"), every("blocks").alias("block"))
+    return outside.unionByName(whole).groupBy("key", "block", "part").applyInArrow(_alike(percent), "low long, high long").distinct()
+
+
 def _confirmed(percent: int):
     def run(batches):
         group, reference = None, None
@@ -176,13 +230,16 @@ def near_duplicates(documents: DataFrame, percent: int = 85) -> DataFrame:
     signed = reliable_checkpoint(
         with_text_columns(
             documents, "text", lambda texts: [pa.nulls(len(texts), pa.string()), *signatures(texts, percent)],
-            "text string, n_shingles long, set_id binary, bands array<struct<key: long, place: long>>",
+            "text string, n_shingles long, set_id binary, bands array<struct<key: long, place: long>>, sketch binary",
         ).drop("text")
     )
     named = signed.filter("doc_id IS NOT NULL AND n_shingles > 0")
-    sets = named.groupBy("set_id").agg(F.min(F.struct("doc_id", "n_shingles", "bands")).alias("first")).select("set_id", "first.*")
-    links = confirm_pairs(candidate_pairs(sets, percent), documents, percent)
-    groups = connected_components(links)
+    sets = named.groupBy("set_id").agg(F.min(F.struct("doc_id", "n_shingles", "bands", "sketch")).alias("first")).select("set_id", "first.*")
+    bands = reliable_checkpoint(shared_bands(sets))
+    groups = connected_components(confirm_pairs(candidate_pairs(bands, percent), documents, percent))
+    more = reliable_checkpoint(confirm_pairs(pairs_between_groups(bands, sets, groups, percent), documents, percent))
+    if not more.isEmpty():
+        groups = connected_components(groups.union(more))
     firsts = named.groupBy("set_id").agg(F.min("doc_id").alias("node"))
     members = firsts.join(groups, "node", "left").select("set_id", F.coalesce("low", "node").alias("component_id"))
     return (

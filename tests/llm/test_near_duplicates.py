@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pytest
-
 from pyspark.sql import functions as F
 
 from staybook.llm.components import connected_components
@@ -60,6 +60,29 @@ def test_groups_agree_with_all_pairs(spark, percent):
     }
 
 
+@pytest.mark.parametrize("percent", [85, 80])
+def test_large_group_of_copies_around_the_threshold(spark, percent):
+    pick = random.Random(percent)
+    base = [f"w{pick.randrange(5000)}" for _ in range(600)]
+    docs = []
+    for _ in range(1200):
+        words = list(base)
+        for k in pick.sample(range(600), pick.randrange(4, 41)):
+            words[k] = f"x{pick.random()}"
+        docs.append(" ".join(words))
+    sets = [shingles(d) for d in docs]
+    known = {s: k for k, s in enumerate(shingles(" ".join(base)))}
+    held = np.zeros((len(docs), len(known)), np.float32)
+    for k, own in enumerate(sets):
+        held[k, [known[s] for s in own if s in known]] = 1
+    both, size = held @ held.T, np.array([len(s) for s in sets])
+    links = np.argwhere(np.triu(100 * both >= percent * (size[:, None] + size - both), 1))
+    want = lowest_reachable(range(len(docs)), links.tolist())
+    got = near_duplicates(spark.createDataFrame(list(enumerate(docs)), "doc_id long, text string").repartition(5), percent).collect()
+    assert 50 < len(links) and len(set(want.values())) > 100
+    assert {r.doc_id: r.component_id for r in got} == want
+
+
 def test_rows_without_id_repeated_rows_and_no_rows(spark):
     rows = [(None, "a b c d e f"), (3, "a b c d e f"), (3, "a b c d e f"), (5, "a b c d e f"), (None, None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
