@@ -108,6 +108,19 @@ def _expand(starts: np.ndarray, sizes: np.ndarray, limit: int) -> np.ndarray:
     return np.unique(at[at < limit])
 
 
+def _cut(text: str | None, spans: list[list[int]]) -> str | None:
+    """The text without the words of each span and the white space after them, or before them at its end."""
+    if not spans:
+        return text
+    data, keep, last = text.encode(), [], 0
+    starts = [*scan(pa.array([text]), WORDS).starts.tolist(), len(data)]
+    for start, end in spans:
+        keep.append(data[last : starts[start]])
+        last = starts[end]
+    left = b"".join([*keep, data[last:]])
+    return (left.rstrip(SPACES) if spans[-1][1] == len(starts) - 1 else left).decode()
+
+
 def _without(window: int, keep_layout: bool):
     """Drops the words that the repeated windows of each text cover."""
     kind = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
@@ -127,13 +140,13 @@ def _without(window: int, keep_layout: bool):
                     np.subtract.at(gone, at + window, 1)
                 covered = np.cumsum(gone[:-1]) > 0
                 edges = np.flatnonzero(np.diff(np.r_[False, covered, False])).reshape(-1, 2).tolist()
-                keep, last = [], 0
-                for start, end in edges:
-                    keep += words[last:start]
-                    last = end
                 totals.append(len(words))
                 removed.append(int(covered.sum()))
-                kept.append(text if keep_layout and not edges else b" ".join(keep + words[last:]).decode())
+                if keep_layout:
+                    kept.append(_cut(text, edges))
+                else:
+                    ends = [0, *(end for _, end in edges)], [*(start for start, _ in edges), len(words)]
+                    kept.append(b" ".join(w for start, end in zip(*ends) for w in words[start:end]).decode())
                 spans.append([{"start": start, "end": end} for start, end in edges])
             out = {"text": pa.array(kept, pa.string()), "n_words": pa.array(totals, pa.int64()), "n_removed": pa.array(removed, pa.int64()), "removed": pa.array(spans, kind)}
             others = {name: c for name, c in zip(batch.schema.names, batch.columns) if name not in ("text", "repeated")}
@@ -153,7 +166,7 @@ def remove_repeated_passages(documents: DataFrame, window: int = WINDOW, keep_la
     Earlier means a lower `doc_id`; passages are judged on the texts as given.
     Replaces `text` by the remaining words, joined by one space, and adds
     `n_words`, `n_removed` and the `removed` spans, counted in words. With
-    `keep_layout`, texts that lose nothing stay exactly as they are. Texts with
+    `keep_layout`, what is left keeps its white space instead. Texts with
     fewer words than a window, and nulls, lose nothing; neither do rows without
     a doc_id, which have no place in the order.
     """

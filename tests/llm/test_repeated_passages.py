@@ -56,6 +56,14 @@ def test_document_that_repeats_a_partly_shared_block(spark, window):
     assert got == expected(list(enumerate(docs)), window)
 
 
+def test_layout_of_what_is_left(spark):
+    passage = " ".join(f"p{k}" for k in range(60))
+    texts = [passage, f" Über  uns\n\n{passage}\n\nEnd of\tit.\n", f"a\n{passage}", "one\n two", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.text for r in remove_repeated_passages(docs, keep_layout=True).collect()}
+    assert got == {0: passage, 1: " Über  uns\n\nEnd of\tit.\n", 2: "a", 3: "one\n two", 4: None}
+
+
 def test_rows_without_id_and_no_rows(spark):
     text = " ".join(f"w{k}" for k in range(80))
     docs = spark.createDataFrame([(None, text), (4, text), (4, text), (9, text)], "doc_id long, text string")
