@@ -6,9 +6,9 @@ min-hashing. Documents that agree on a band of the signature are compared on
 their full shingle sets, but never all pairs of a band: each document meets the
 band's first document and its neighbour in signature order. Most copies are
 linked by that. Where a band still holds documents of several groups, those
-outside its largest group are compared with all of the band, by their signatures
-first. So no link between groups is left out, and a group that already hangs
-together is not compared with itself.
+outside its largest group are compared with all of the band. So no link between
+groups is left out, a group that already hangs together is not compared with
+itself, and a task returns links between groups only, not pairs.
 """
 
 from __future__ import annotations
@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from staybook.llm.components import connected_components
 from staybook.llm.textmap import with_text_columns
 from staybook.llm.wordscan import SPACES, Words, alphabet, mix, pieces, runs, scan
+from staybook.operators.common import broadcast_if_small
 from staybook.session import reliable_checkpoint
 
 WORDS = alphabet(SPACES, lower=True)
@@ -34,9 +35,9 @@ MISSED = 2e-5
 #: Documents compared with one other document in a single task.
 GROUP = 500
 #: Documents of a band that one task compares with GROUP others.
-PART = 10_000
-#: Share of the signature values by which a pair may fall short of its similarity: five standard deviations.
-SLACK = 0.16
+PART = 2_000
+#: Rows that name the texts to compare go to all tasks up to this number, so that other texts stay where they are.
+MAX_BROADCAST_ROWS = 500_000
 
 
 def shingle_sets(words: Words) -> list[np.ndarray]:
@@ -90,20 +91,17 @@ def _band_columns(signatures: np.ndarray, size: int) -> tuple[np.ndarray, np.nda
 
 
 def signatures(texts: pa.Array, percent: int) -> list[pa.Array]:
-    """Per text: the size of its shingle set, a digest of the set, its bands, and a byte of each signature value."""
+    """Per text: the size of its shingle set, a digest of the set, and its bands."""
     sets = shingle_sets(scan(texts, WORDS))
     sizes = np.array([len(s) for s in sets], np.int64)
     digests = [mix(mix(s).sum(keepdims=True) ^ np.uint64(len(s))).tobytes() + s.sum().tobytes() if len(s) else None for s in sets]
-    values = np.array([_signature(s) for s in sets if len(s)], np.uint32).reshape(-1, 2 * FUNCTIONS)
-    keys, order = _band_columns(values, band_size(percent))
-    sketches = iter(mix(values.astype(np.uint64)).astype(np.uint8))
+    keys, order = _band_columns(np.array([_signature(s) for s in sets if len(s)], np.uint32).reshape(-1, 2 * FUNCTIONS), band_size(percent))
     fields = [pa.array(x.ravel().view(np.int64)) for x in (keys, order)]
     starts = np.r_[0, np.cumsum((sizes > 0) * keys.shape[1])]
     return [
         pa.array(sizes),
         pa.array(digests, pa.binary()),
         pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.StructArray.from_arrays(fields, ["key", "place"])),
-        pa.array([next(sketches).tobytes() if len(s) else None for s in sets], pa.binary()),
     ]
 
 
@@ -144,28 +142,31 @@ def candidate_pairs(bands: DataFrame, percent: int) -> DataFrame:
     return pairs.distinct()
 
 
-def _alike(percent: int):
-    """Pairs of different groups whose signatures agree about as much as those of near copies."""
-    least = (percent / 100 - SLACK) * 2 * FUNCTIONS
+def _links_between_groups(percent: int):
+    """Links each document marked `outside` to one document of every other group that holds a near copy of it."""
 
     def run(rows: pa.Table) -> pa.Table:
-        doc, group, size = (rows.column(name).to_numpy() for name in ("doc_id", "component", "n_shingles"))
-        sketches = np.frombuffer(b"".join(rows.column("sketch").to_pylist()), np.uint8).reshape(len(doc), -1)
-        low, high = [], []
+        rows = rows.combine_chunks()
+        doc, group = rows.column("doc_id").to_numpy(), rows.column("component").to_numpy()
+        sets = [s for batch in pieces(rows.select(["text"]).to_batches(), "text") for s in shingle_sets(scan(batch.column(0), WORDS))]
+        sizes = np.array([len(s) for s in sets])
+        shingles, codes = np.unique(np.concatenate(sets), return_inverse=True)
+        starts, held = np.cumsum(sizes) - sizes, np.zeros(len(shingles), np.int64)
+        links = []
         for k in np.flatnonzero(rows.column("outside").to_numpy()):
-            fits = (group != group[k]) & (100 * np.minimum(size, size[k]) >= percent * np.maximum(size, size[k]))
-            others = np.flatnonzero(fits)
-            others = others[(sketches[others] == sketches[k]).sum(axis=1) >= least]
-            low.append(np.minimum(doc[others], doc[k]))
-            high.append(np.maximum(doc[others], doc[k]))
-        none = [np.zeros(0, np.int64)]
-        return pa.table({"low": np.concatenate(low + none), "high": np.concatenate(high + none)})
+            own = codes[starts[k] : starts[k] + sizes[k]]
+            held[own] = 1
+            both = np.add.reduceat(held[codes], starts)
+            held[own] = 0
+            near = np.flatnonzero((100 * both >= percent * (sizes + sizes[k] - both)) & (group != group[k]))
+            links += [(doc[k], doc[n]) for n in near[np.unique(group[near], return_index=True)[1]]]
+        return pa.table({name: pa.array([link[end] for link in links], pa.int64()) for end, name in enumerate(("node", "low"))})
 
     return run
 
 
-def pairs_between_groups(bands: DataFrame, sets: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
-    """Pairs left to compare in bands that hold documents of several groups.
+def links_between_groups(bands: DataFrame, documents: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """Links that join the groups found so far, in bands that hold documents of several groups.
 
     Documents outside the largest group of a band are dealt out, GROUP to a task,
     and each task also gets up to PART documents of the whole band.
@@ -175,13 +176,15 @@ def pairs_between_groups(bands: DataFrame, sets: DataFrame, groups: DataFrame, p
     sizes = rows.groupBy("key", "component").agg(F.count("*").alias("n")).groupBy("key")
     sizes = sizes.agg(F.max_by("component", F.struct("n", "component")).alias("largest"), F.max("n").alias("most"), F.sum("n").alias("n"))
     open_bands = sizes.filter("most < n").withColumns({"blocks": F.ceil((F.col("n") - F.col("most")) / GROUP), "parts": F.ceil(F.col("n") / PART)})
-    rows = rows.join(open_bands, "key").join(sets.select("doc_id", "n_shingles", "sketch"), "doc_id")
+    rows = rows.join(open_bands, "key")
     own = lambda n: F.pmod(F.xxhash64("doc_id"), n)
     every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
-    columns = ["key", "doc_id", "component", "n_shingles", "sketch"]
+    columns = ["key", "doc_id", "component"]
     outside = rows.filter("component != largest").select(*columns, F.lit(True).alias("outside"), own("blocks").alias("block"), every("parts").alias("part"))
     whole = rows.select(*columns, F.lit(False).alias("outside"), own("parts").alias("part"), every("blocks").alias("block"))
-    return outside.unionByName(whole).groupBy("key", "block", "part").applyInArrow(_alike(percent), "low long, high long").distinct()
+    wanted = outside.unionByName(whole).groupBy("key", "block", "part", "doc_id", "component").agg(F.max("outside").alias("outside"))
+    texts = documents.join(broadcast_if_small(reliable_checkpoint(wanted), MAX_BROADCAST_ROWS), "doc_id")
+    return texts.groupBy("key", "block", "part").applyInArrow(_links_between_groups(percent), "node long, low long")
 
 
 def _confirmed(percent: int):
@@ -207,12 +210,13 @@ def confirm_pairs(pairs: DataFrame, documents: DataFrame, percent: int) -> DataF
 
     A document with many partners is sent to several tasks, GROUP partners each.
     """
+    pairs = reliable_checkpoint(pairs)
     parts = pairs.groupBy("low").agg(F.ceil(F.count("*") / GROUP).alias("parts"))
     dealt = pairs.join(parts, "low").withColumn("part", F.pmod(F.xxhash64("high"), "parts"))
     wanted = dealt.select("low", "part", F.col("high").alias("doc_id")).union(
         dealt.select("low", "part", F.col("low").alias("doc_id")).distinct()
     )
-    texts = wanted.join(documents, "doc_id").select("low", "part", "doc_id", "text")
+    texts = documents.join(broadcast_if_small(wanted, MAX_BROADCAST_ROWS), "doc_id").select("low", "part", "doc_id", "text")
     sorted_texts = texts.repartition("low", "part").sortWithinPartitions("low", "part", "doc_id")
     return sorted_texts.mapInArrow(_confirmed(percent), "low long, high long")
 
@@ -230,14 +234,14 @@ def near_duplicates(documents: DataFrame, percent: int = 85) -> DataFrame:
     signed = reliable_checkpoint(
         with_text_columns(
             documents, "text", lambda texts: [pa.nulls(len(texts), pa.string()), *signatures(texts, percent)],
-            "text string, n_shingles long, set_id binary, bands array<struct<key: long, place: long>>, sketch binary",
+            "text string, n_shingles long, set_id binary, bands array<struct<key: long, place: long>>",
         ).drop("text")
     )
     named = signed.filter("doc_id IS NOT NULL AND n_shingles > 0")
-    sets = named.groupBy("set_id").agg(F.min(F.struct("doc_id", "n_shingles", "bands", "sketch")).alias("first")).select("set_id", "first.*")
+    sets = named.groupBy("set_id").agg(F.min(F.struct("doc_id", "n_shingles", "bands")).alias("first")).select("set_id", "first.*")
     bands = reliable_checkpoint(shared_bands(sets))
     groups = connected_components(confirm_pairs(candidate_pairs(bands, percent), documents, percent))
-    more = reliable_checkpoint(confirm_pairs(pairs_between_groups(bands, sets, groups, percent), documents, percent))
+    more = reliable_checkpoint(links_between_groups(bands, documents, groups, percent))
     if not more.isEmpty():
         groups = connected_components(groups.union(more))
     firsts = named.groupBy("set_id").agg(F.min("doc_id").alias("node"))
