@@ -60,15 +60,18 @@ def example_pages() -> Iterator[str]:
 
 
 class PageTree(HTMLParser):
-    """Block elements in page order, each after its parent, and the text blocks between their borders."""
+    """Block elements in page order, each after its parent, and the text blocks between their borders.
 
-    def __init__(self, html: str):
+    Labels of main text are read from `labelled` pages only.
+    """
+
+    def __init__(self, html: str, labelled: bool = False):
         super().__init__(convert_charrefs=True)
         self.tags, self.parents, self.names, self.labels = ["page"], [-1], [()], [0]
         self.lengths, self.linked = [0], [0]
         self.blocks: list[tuple[int, str]] = []
         self._open, self._text, self._links, self._hidden = [0], [], 0, 0
-        self._annotation = False
+        self._annotation, self._labelled, self._inside = False, labelled, Counter()
         self.feed(html)
         self.close()
         self._end_block()
@@ -79,7 +82,19 @@ class PageTree(HTMLParser):
         self._text, self._links = [], 0
 
     def _leave(self) -> None:
-        self._hidden -= self.tags[self._open.pop()] in HIDDEN
+        tag = self.tags[self._open.pop()]
+        self._inside[tag] -= 1
+        self._hidden -= tag in HIDDEN
+
+    def parse_comment(self, i: int, report: bool = True) -> int:
+        """A comment that nobody closes goes on to the end of the page."""
+        end = super().parse_comment(i, report)
+        return len(self.rawdata) if end < 0 else end
+
+    def parse_marked_section(self, i: int, report: bool = True) -> int:
+        """Sections such as `<![if ...]>` mean nothing in HTML and count as comments."""
+        end = self.parse_bogus_comment(i, report)
+        return len(self.rawdata) if end < 0 else end
 
     def _end_head(self) -> None:
         if self.tags[self._open[-1]] == "head":
@@ -109,10 +124,11 @@ class PageTree(HTMLParser):
         self.tags.append(tag)
         self.parents.append(parent)
         self.names.append(tuple(sorted({n for n in names if n})))
-        self.labels.append(int(values[MARK]) if MARK in values else self.labels[parent])
+        self.labels.append(int(values[MARK]) if self._labelled and MARK in values else self.labels[parent])
         self.lengths.append(0)
         self.linked.append(0)
         self._hidden += tag in HIDDEN
+        self._inside[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
         if self._annotation:
@@ -120,7 +136,7 @@ class PageTree(HTMLParser):
             return
         if tag in INLINE or tag in EMPTY:
             self._links -= tag == "a" and self._links > 0
-        elif any(self.tags[k] == tag for k in self._open[1:]):
+        elif self._inside[tag]:
             self._end_block()
             while self.tags[self._open[-1]] != tag:
                 self._leave()
@@ -170,7 +186,7 @@ def train(pages: Iterable[str]) -> PageModel:
     """Counts the model on labelled pages: `data-content` is 1 on main text, 0 on all else, and holds for what is inside."""
     seen, sizes, steps = (Counter(), Counter()), [0, 0], Counter()
     for html in pages:
-        tree = PageTree(html)
+        tree = PageTree(html, labelled=True)
         for found, label, parent in zip(tree.features(), tree.labels, tree.parents):
             # Inside a region its border decides; the elements in it look alike everywhere.
             if parent < 0 or label != tree.labels[parent]:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 from staybook.llm.page_text import PageTree, default_model, extract_main_text, main_text
 
 PARAGRAPH = "<p>" + "Some words of an article that go on for a while. " * 4 + "</p>"
@@ -49,3 +51,20 @@ def test_odd_pages(spark):
     rows = spark.createDataFrame([(1, None, "x"), (2, f"<article>{PARAGRAPH}</article>", "y"), (3, "", "z")], "page_id long, html string, text string")
     assert [tuple(r) for r in extract_main_text(rows).select("page_id", "text", "n_chars").orderBy("page_id").collect()] == [(1, "", 0), (2, CLEAN, len(CLEAN)), (3, "", 0)]
     assert extract_main_text(rows.limit(0)).count() == 0
+
+
+def test_pages_with_odd_markup():
+    model = default_model()
+    text = "A long walk through the woods, with rain and a little sun. " * 4
+    page = lambda inner: f"<html><body><main><article><p>{text}</p>{inner}</article></main></body></html>"
+    plain = main_text(page(""), model)
+    assert plain == text.strip()
+    for inner in ('<![if gte mso 9]><![endif]>', "<![foo[ bar ]]>", "<!-- open <b>b", "<!doctype", "</nav></div>"):
+        assert main_text(page(inner), model).startswith(plain) and "open" not in main_text(page(inner), model)
+    assert main_text(page("").replace("<p>", '<p data-content="text">'), model) == plain
+
+
+def test_time_grows_with_the_page_not_with_its_depth():
+    start = time.process_time()
+    PageTree("<div>" * 20_000 + "</span></section>" * 20_000 + "text")
+    assert time.process_time() - start < 5
