@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staybook.operators import cleaning, likelihood, metrics, pairing, presence
+from staybook.operators import cleaning, likelihood, metrics, pairing, presence, staying
 from staybook.sources.logs import read_log
 from staybook.sources.tables import replace_table
 
@@ -139,6 +139,21 @@ def adoption_likelihood(spark: SparkSession, source_dir: str, cutoff: dt.datetim
     return likelihood.adoption_likelihood(*timed_frames(spark, source_dir), cutoff)
 
 
+def stay_survival(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of animals still in the shelter after each number of days, open stays included."""
+    return staying.stay_survival(*timed_frames(spark, source_dir))
+
+
+def long_stay_factors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of long stays for every type, breed, age group, sex, colour, arrival reason and condition."""
+    return staying.long_stay_factors(*timed_frames(spark, source_dir))
+
+
+def adoption_returns(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of adopted dogs and cats that later come back, per breed, and after how many days."""
+    return staying.adoption_returns(*timed_frames(spark, source_dir))
+
+
 def intake_outcome_mix(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly share of each intake type and outcome type, both logs on the same months."""
     intakes, outcomes = silver_frames(spark, source_dir)

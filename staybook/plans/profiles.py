@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from staybook.functions.ages import age_group, age_to_days
 from staybook.functions.breeds import protect_label_tokens, standardize_breed
-from staybook.operators import analyses, profiling, reconcile, stay_analytics
+from staybook.operators import analyses, profiling, reconcile, spellings, stay_analytics
 from staybook.operators import cleaning
 from staybook.plans.layers import silver_frames, stays_frame
 from staybook.sources.logs import read_raw_logs
@@ -49,6 +49,12 @@ def breed_standardize_map(spark: SparkSession, source_dir: str) -> DataFrame:
     return counts.select("breed", cleaned.alias("breed_cleaned"), standardize_breed(cleaned).alias("breed_standardized"), "rows")
 
 
+def breed_spelling_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Breed values of both logs that are probably spellings of one breed, with the most frequent of each group."""
+    logs = _both(spark, source_dir)
+    return spellings.spelling_clusters(logs["intakes"].select("breed").unionByName(logs["outcomes"].select("breed")), "breed")
+
+
 def age_parse_map(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each (animal_type, age text) of both logs with its days, age group and
     row count."""
