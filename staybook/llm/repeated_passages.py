@@ -23,6 +23,8 @@ WORDS = alphabet(SPACES)
 WINDOW = 50
 #: Words of the run that marks a phrase.
 MARK = 20
+#: The most common phrases and windows are looked up in every task, so that no task gets all rows of one.
+COMMON = 1_000
 
 PHRASE = "struct<mark: long, content: long, start: int, size: int, again: array<int>>"
 
@@ -160,6 +162,19 @@ def _places(phrase: str = "") -> Column:
     return F.explode(F.concat(F.array(phrase + "start"), F.coalesce(phrase + "again", F.array().cast("array<int>")))).alias("start")
 
 
+def _repeats(rows: DataFrame, firsts: DataFrame, key: str) -> DataFrame:
+    """The rows whose key an earlier document has: `firsts` holds the first document and the number of rows `n` of each key.
+
+    Rows with one of the COMMON most frequent keys find it without a shuffle and
+    are then spread by document; all others meet their key in a join.
+    """
+    common = firsts.orderBy(F.desc("n")).limit(COMMON).select(key, F.col("first").alias("common"))
+    rows = rows.join(F.broadcast(common), key, "left")
+    spread = F.when(F.col("common").isNotNull(), F.xxhash64("doc_id")).otherwise(F.col(key))
+    found = rows.join(firsts.select(F.col(key).alias("known"), "first"), spread == F.col("known"), "left")
+    return found.filter(F.coalesce("common", "first") < F.col("doc_id"))
+
+
 def remove_repeated_passages(documents: DataFrame, window: int = WINDOW, keep_layout: bool = False) -> DataFrame:
     """Removes every word that stands in a passage of `window` words which also starts in an earlier document.
 
@@ -178,18 +193,17 @@ def remove_repeated_passages(documents: DataFrame, window: int = WINDOW, keep_la
     # Phrases of an earlier document are repeated as a whole. A phrase seen for
     # the first time may still share windows with others that have its mark,
     # wherever it stands in its document.
-    index = found.groupBy("mark", "content").agg(
-        F.min("doc_id").alias("first"), F.min_by(F.struct("start", "size", "again"), "doc_id").alias("span"), F.count("*").alias("n")
+    index = found.groupBy("content").agg(
+        F.min("mark").alias("mark"), F.min("doc_id").alias("first"), F.min_by(F.struct("start", "size", "again"), "doc_id").alias("span"), F.count("*").alias("n")
     )
-    earlier = index.filter("n > 1").select("mark", "content", "first")
-    repeated = found.join(earlier, ["mark", "content"]).filter("first < doc_id").select("doc_id", _places(), "size")
+    repeated = _repeats(found.drop("mark"), index.filter("n > 1").select("content", "first", "n"), "content").select("doc_id", _places(), "size")
     shared = index.groupBy("mark").agg(F.count("*").alias("n")).filter("n > 1")
     unsettled = index.join(shared, "mark", "left_semi").select(F.col("first").alias("doc_id"), _places("span."), "span.size")
     boundary = unsettled.groupBy("doc_id").agg(F.collect_list(F.struct("start", "size")).alias("open"))
 
     windows = everything.join(boundary, "doc_id", "left").mapInArrow(_boundary_windows(window), "hash long, doc_id long, start int")
-    firsts = windows.groupBy("hash").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).filter("first < last")
-    more = windows.join(firsts, "hash").filter("first < doc_id").select("doc_id", "start", F.lit(1).alias("size"))
+    firsts = windows.groupBy("hash").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.count("*").alias("n"))
+    more = _repeats(windows, firsts.filter("first < last"), "hash").select("doc_id", "start", F.lit(1).alias("size"))
 
     spans = repeated.union(more).groupBy("doc_id").agg(F.collect_list(F.struct("start", "size")).alias("repeated"))
     kept = [f for f in everything.schema if f.name not in ("doc_id", "text")]

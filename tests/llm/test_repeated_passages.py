@@ -6,6 +6,7 @@ import random
 
 import pytest
 
+from staybook.llm import repeated_passages
 from staybook.llm.repeated_passages import remove_repeated_passages
 
 
@@ -25,8 +26,9 @@ def expected(docs, window):
     return out
 
 
-@pytest.mark.parametrize("window", [50, 7])
-def test_agrees_with_a_plain_search(spark, window):
+@pytest.mark.parametrize("window, common", [(50, repeated_passages.COMMON), (50, 5), (7, 5)])
+def test_agrees_with_a_plain_search(spark, monkeypatch, window, common):
+    monkeypatch.setattr(repeated_passages, "COMMON", common)
     pick = random.Random(window)
     word = lambda: pick.choice("abcdé") + str(pick.randrange(40))
     passages = [[word() for _ in range(pick.choice([window - 1, window, window + 1, 3 * window, 300]))] for _ in range(12)]
