@@ -193,13 +193,16 @@ def score_texts(documents: DataFrame, training: DataFrame) -> DataFrame:
     scored = with_text_columns(documents, "text", lambda t: [pa.nulls(len(t), pa.string()), *contexts(t)], "text string, n_tokens long, n_known long, counted double, placed double")
     tail = counts.filter(F.col("n") < max(1, total / FREQUENT))
     others = documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(rare, "doc_id long, token long, times int")
+    # Every document has a row with token 0, so these are spread by document instead.
+    is_token = F.col("token") != 0
+    key = F.when(is_token, F.col("token")).otherwise(F.xxhash64("doc_id"))
     sums = (
-        others.join(tail, "token", "left")
+        others.join(tail.select(F.col("token").alias("known"), "n"), key == F.col("known"), "left")
         .groupBy("doc_id")
         .agg(
-            F.sum(F.when(F.col("token") == 0, F.col("times"))).alias("copies"),
-            F.sum(F.when(F.col("n").isNotNull(), F.col("times"))).alias("more_known"),
-            F.sum(F.col("times") * F.log10(F.col("n") + 1)).alias("more_counted"),
+            F.sum(F.when(~is_token, F.col("times"))).alias("copies"),
+            F.sum(F.when(is_token & F.col("n").isNotNull(), F.col("times"))).alias("more_known"),
+            F.sum(F.when(is_token, F.col("times") * F.log10(F.col("n") + 1))).alias("more_counted"),
         )
         .select("doc_id", *(F.coalesce(F.col(c) / F.col("copies"), F.lit(0.0)).alias(c) for c in ("more_known", "more_counted")))
     )
