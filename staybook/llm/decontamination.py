@@ -7,22 +7,25 @@ their task, so the search needs no shuffle however large the corpus is.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staybook.llm.textmap import filter_texts, with_text_columns
 from staybook.llm.wordscan import Words, alphabet, runs, scan
+from staybook.session import reliable_checkpoint
 
 #: Letters and digits of ASCII and everything beyond ASCII; case of A-Z is ignored.
 LETTERS = alphabet(bytes([*range(0x30), *range(0x3A, 0x41), *range(0x5B, 0x61), *range(0x7B, 0x80)]), lower=True)
 WINDOW = 10
-#: Benchmarks are fixed test sets; a larger one is a mistake in the arguments.
-MAX_BENCHMARK_BYTES = 256 << 20
+#: Benchmark text that is indexed at once, in bytes; the index takes about 17 times as much memory.
+BLOCK_BYTES = 16 << 20
 _FILTER_BITS = np.uint64((1 << 20) - 1)
 
 MATCH = "struct<item_id: string, item_word: int, word: int, length: int>"
@@ -147,13 +150,32 @@ def find_matches(texts: pa.Array, benchmark: Benchmark) -> list[pa.Array]:
     ]
 
 
-def _shared_index(documents: DataFrame, benchmark: DataFrame, window: int):
-    size = benchmark.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    if size > MAX_BENCHMARK_BYTES:
-        raise ValueError(f"The benchmark has {size} bytes of text; pass at most {MAX_BENCHMARK_BYTES} at a time")
-    items = benchmark.select(F.col("item_id").cast("string"), F.col("text").cast("string")).toArrow()
-    index = index_benchmark(items["item_id"].to_pylist(), items["text"].combine_chunks(), window)
-    return documents.sparkSession.sparkContext.broadcast(index)
+def _block_by_block(documents: DataFrame, benchmark: DataFrame, window: int, search: Callable[[DataFrame, Broadcast], DataFrame]) -> DataFrame:
+    """Applies `search` with the index of each block of the benchmark to what it returned for the last one."""
+    items = benchmark.select(F.col("item_id").cast("string"), F.col("text").cast("string"))
+    size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    blocks = -(-size // BLOCK_BYTES) or 1
+    for block in range(blocks):
+        rows = items.filter(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).toArrow()
+        index = index_benchmark(rows["item_id"].to_pylist(), rows["text"].combine_chunks(), window)
+        shared = documents.sparkSession.sparkContext.broadcast(index)
+        documents = search(documents, shared)
+        if blocks > 1:  # so that only one index is in memory at a time
+            documents = reliable_checkpoint(documents)
+            shared.unpersist()
+    return documents
+
+
+def _words_inside(matches: Column) -> Column:
+    """How many words lie inside any of the matches, which are in text order."""
+    start = F.struct(F.lit(0).alias("end"), F.lit(0).cast("long").alias("n"))
+
+    def add(state: Column, match: Column) -> Column:
+        end = match["word"] + match["length"]
+        more = F.greatest(F.lit(0), end - F.greatest(state["end"], match["word"]))
+        return F.struct(F.greatest(state["end"], end).alias("end"), (state["n"] + more).alias("n"))
+
+    return F.aggregate(matches, start, add)["n"]
 
 
 def find_benchmark_passages(
@@ -168,19 +190,31 @@ def find_benchmark_passages(
     repeated item counts once, and a null item id is reported as an empty one.
     An empty benchmark matches nothing.
 
-    `benchmark` has the columns `item_id` and `text`. Every task holds it whole,
-    so its size is checked against MAX_BENCHMARK_BYTES first.
+    `benchmark` has the columns `item_id` and `text`. Every task holds the index
+    of one block of it, about BLOCK_BYTES of text or a single longer item. A
+    benchmark of several blocks takes one pass over the documents for each, with
+    the matches so far kept in the checkpoint folder.
     """
-    index = _shared_index(documents, benchmark, window)
-    return with_text_columns(
-        documents,
-        text,
-        lambda texts: find_matches(texts, index.value),
-        f"n_words long, n_hit long, items array<string>, matches array<{MATCH}>",
-    )
+    schema = f"n_words long, n_hit long, items array<string>, matches array<{MATCH}>"
+
+    def search(rows: DataFrame, index: Broadcast) -> DataFrame:
+        find = lambda texts: find_matches(texts, index.value)
+        if rows is documents:
+            return with_text_columns(rows, text, find, schema)
+        found = with_text_columns(rows.withColumnRenamed("matches", "_matches_before"), text, find, schema)
+        both = F.transform(F.concat("_matches_before", "matches"), lambda m: F.struct(m["word"].alias("word"), m["item_id"].alias("item"), m.alias("match")))
+        found = found.withColumn("matches", F.array_sort(both)["match"]).drop("_matches_before")
+        return found.withColumns({"n_hit": _words_inside(F.col("matches")), "items": F.array_sort(F.array_distinct("matches.item_id"))})
+
+    return _block_by_block(documents, benchmark, window, search)
 
 
 def decontaminate(documents: DataFrame, benchmark: DataFrame, text: str = "text", window: int = WINDOW) -> DataFrame:
-    """The documents that share no passage with the benchmark, with their columns unchanged."""
-    index = _shared_index(documents, benchmark, window)
-    return filter_texts(documents, text, lambda texts: pc.equal(find_matches(texts, index.value)[1], 0))
+    """The documents that share no passage with the benchmark, with their columns unchanged.
+
+    As above, a benchmark of several blocks takes one pass for each.
+    """
+    return _block_by_block(
+        documents, benchmark, window,
+        lambda rows, index: filter_texts(rows, text, lambda texts: pc.equal(find_matches(texts, index.value)[1], 0)),
+    )

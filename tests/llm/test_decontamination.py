@@ -5,6 +5,9 @@ from __future__ import annotations
 import random
 import re
 
+import pytest
+
+from staybook.llm import decontamination
 from staybook.llm.decontamination import decontaminate, find_benchmark_passages
 
 SCHEMA = "doc_id long, text string, n_words string"
@@ -28,7 +31,9 @@ def expected(text, items, window=10):
     return len(doc), len(hit), sorted(found)
 
 
-def test_matches_agree_with_a_plain_search(spark):
+@pytest.mark.parametrize("block_bytes", [decontamination.BLOCK_BYTES, 150])
+def test_matches_agree_with_a_plain_search(spark, monkeypatch, block_bytes):
+    monkeypatch.setattr(decontamination, "BLOCK_BYTES", block_bytes)
     pick = random.Random(4)
     vocabulary = ["Ab", "cé", "d9", "é", "x", "The", "zz"]
     text = lambda n: "".join(pick.choice(vocabulary) + pick.choice([" ", ", ", "\n", "-"]) for _ in range(n))
@@ -41,6 +46,8 @@ def test_matches_agree_with_a_plain_search(spark):
         spark.createDataFrame(items, "item_id string, text string"),
     ).collect()
     assert len(got) == len(docs)
+    clean = decontaminate(spark.createDataFrame(list(enumerate(docs)), "doc_id long, text string"), spark.createDataFrame(items, "item_id string, text string"))
+    assert sorted(r.doc_id for r in clean.collect()) == sorted(r.doc_id for r in got if not r.n_hit)
     for row in got:
         assert (row.n_words, row.n_hit, row["items"]) == expected(docs[row.doc_id], items), docs[row.doc_id]
         for match in row.matches:

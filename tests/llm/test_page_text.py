@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import math
+import random
 import time
+from itertools import product
 
-from staybook.llm.page_text import PageTree, default_model, extract_main_text, main_text
+from staybook.llm.page_text import PageModel, PageTree, default_model, extract_main_text, main_text
 
 PARAGRAPH = "<p>" + "Some words of an article that go on for a while. " * 4 + "</p>"
 CLEAN = ("Some words of an article that go on for a while. " * 4).strip()
@@ -68,3 +71,25 @@ def test_time_grows_with_the_page_not_with_its_depth():
     start = time.process_time()
     PageTree("<div>" * 20_000 + "</span></section>" * 20_000 + "text")
     assert time.process_time() - start < 5
+
+
+def test_probabilities_equal_a_sum_over_all_labellings():
+    pick, chance = random.Random(5), lambda x: 1 / (1 + math.exp(-x))
+    for _ in range(20):
+        html, depth = "", 0
+        for _ in range(7):
+            for _ in range(pick.randrange(depth + 1)):
+                html, depth = html + "</div>", depth - 1
+            html, depth = html + f'<div class="{pick.choice("abc")}">', depth + 1
+        tree = PageTree(html)
+        model = PageModel({f: pick.uniform(-2, 2) for f in "abc"}, pick.uniform(0, 3), pick.uniform(-3, 0))
+        own = [sum(model.features.get(f, 0) for f in found) for found in tree.features()]
+        total, main = 0.0, [0.0] * len(own)
+        for labels in product((0, 1), repeat=len(own)):
+            weight = math.exp(sum(x for x, label in zip(own, labels) if label))
+            for label, parent in zip(labels[1:], tree.parents[1:]):
+                under = chance(model.under_main if labels[parent] else model.under_other)
+                weight *= under if label else 1 - under
+            total += weight
+            main = [m + weight * label for m, label in zip(main, labels)]
+        assert all(math.isclose(p, m / total, rel_tol=1e-6) for p, m in zip(model.probabilities(tree), main))
