@@ -168,6 +168,7 @@ def _repeats(rows: DataFrame, firsts: DataFrame, key: str) -> DataFrame:
     Rows with one of the COMMON most frequent keys find it without a shuffle and
     are then spread by document; all others meet their key in a join.
     """
+    firsts = firsts.filter("n > 1")
     common = firsts.orderBy(F.desc("n")).limit(COMMON).select(key, F.col("first").alias("common"))
     rows = rows.join(F.broadcast(common), key, "left")
     spread = F.when(F.col("common").isNotNull(), F.xxhash64("doc_id")).otherwise(F.col(key))
@@ -196,7 +197,7 @@ def remove_repeated_passages(documents: DataFrame, window: int = WINDOW, keep_la
     index = found.groupBy("content").agg(
         F.min("mark").alias("mark"), F.min("doc_id").alias("first"), F.min_by(F.struct("start", "size", "again"), "doc_id").alias("span"), F.count("*").alias("n")
     )
-    repeated = _repeats(found.drop("mark"), index.filter("n > 1").select("content", "first", "n"), "content").select("doc_id", _places(), "size")
+    repeated = _repeats(found.drop("mark"), index.select("content", "first", "n"), "content").select("doc_id", _places(), "size")
     shared = index.groupBy("mark").agg(F.count("*").alias("n")).filter("n > 1")
     unsettled = index.join(shared, "mark", "left_semi").select(F.col("first").alias("doc_id"), _places("span."), "span.size")
     boundary = unsettled.groupBy("doc_id").agg(F.collect_list(F.struct("start", "size")).alias("open"))
