@@ -168,7 +168,8 @@ def _repeats(rows: DataFrame, firsts: DataFrame, key: str) -> DataFrame:
     Rows with one of the COMMON most frequent keys find it without a shuffle and
     are then spread by document; all others meet their key in a join.
     """
-    firsts = firsts.filter("n > 1")
+    # The filter on nulls, which the join would add, lets both uses share one shuffle.
+    firsts = firsts.filter(F.col(key).isNotNull() & (F.col("n") > 1))
     common = firsts.orderBy(F.desc("n")).limit(COMMON).select(key, F.col("first").alias("common"))
     rows = rows.join(F.broadcast(common), key, "left")
     spread = F.when(F.col("common").isNotNull(), F.xxhash64("doc_id")).otherwise(F.col(key))
