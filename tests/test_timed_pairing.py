@@ -48,6 +48,15 @@ def test_return_on_the_day_of_leaving_keeps_both_stays(spark):
     ]
 
 
+def test_each_log_is_worked_out_once_for_timed_stays(spark):
+    intakes = intake_log(spark, ("A", "2020-01-01T09:00:00", "Stray"))
+    outcomes = outcome_log(spark, ("A", "2020-01-05T10:00:00", "Adoption"))
+    stays = pairing.timed_stays(cleaning.timed_intakes(intakes), cleaning.timed_outcomes(outcomes))
+    plan = stays._jdf.queryExecution().executedPlan().toString()
+    # One shuffle merges each log; events of a time, of a day and of an animal then meet in one each.
+    assert plan.count("Exchange hashpartitioning") == 5
+
+
 def test_mix_aligns_both_logs_on_the_same_months(spark):
     intakes = intake_log(spark, ("A", "2020-01-01T09:00:00", "Stray"), ("B", "2020-01-02T09:00:00", None))
     outcomes = outcome_log(spark, ("A", "2020-03-05T10:00:00", "Adoption"))
