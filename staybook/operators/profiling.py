@@ -1,13 +1,15 @@
 """Column profiling: types, counts, frequencies, patterns and layer previews.
 
-Profiles over many columns first melt the table into (column_name, value)
-pairs and aggregate once, so the cost is one shuffle however many columns there
-are, and partial aggregation collapses hot values before the shuffle.
+Value counts of a few category columns melt the table into (column_name, value)
+pairs and aggregate once.  Profiles of all columns, ids and times among them,
+count each column on its own.  Partial aggregation collapses hot values before
+the shuffle in both.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
@@ -26,37 +28,38 @@ def melt(df: DataFrame, cols: Sequence[str] | None = None, label: str | None = N
     return out
 
 
-def _value_stats(long: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per key group: non_null, nulls, distinct_values, top_value, top_count."""
-    freq = long.groupBy(*keys, "value").agg(F.count("*").alias("n"))
+def _value_stats(df: DataFrame, col: str) -> DataFrame:
+    """One row for a column: non_null, nulls, distinct_values, top_value, top_count."""
+    freq = df.groupBy(F.col(col).cast("string").alias("value")).agg(F.count("*").alias("n"))
     present = F.col("value").isNotNull()
-    return freq.groupBy(*keys).agg(
-        F.sum(F.when(present, F.col("n")).otherwise(0)).cast("long").alias("non_null"),
-        F.sum(F.when(~present, F.col("n")).otherwise(0)).cast("long").alias("nulls"),
+
+    def total(number: Column) -> Column:
+        return F.coalesce(number, F.lit(0)).cast("long")
+
+    return freq.agg(
+        total(F.sum(F.when(present, F.col("n")))).alias("non_null"),
+        total(F.sum(F.when(~present, F.col("n")))).alias("nulls"),
         F.count_if(present).cast("long").alias("distinct_values"),
         F.max_by(F.col("value"), F.when(present, F.struct(F.col("n"), F.col("value")))).alias("top_value"),
-        F.coalesce(F.max(F.when(present, F.col("n"))), F.lit(0)).cast("long").alias("top_count"),
+        total(F.max(F.when(present, F.col("n")))).alias("top_count"),
     )
 
 
 def column_stats(tables: dict[str, DataFrame]) -> DataFrame:
     """Profile of every column of every table: relation, column_name,
-    data_type, non_null, nulls, distinct_values, top_value, top_count."""
-    longs, types = None, []
-    for name, df in tables.items():
-        part = melt(df, label=name)
-        longs = part if longs is None else longs.unionByName(part)
-        types += [(name, i + 1, c, t) for i, (c, t) in enumerate(df.dtypes)]
-    spark = next(iter(tables.values())).sparkSession
-    meta = spark.createDataFrame(types, "relation string, position int, column_name string, data_type string")
-    stats = _value_stats(longs, ["relation", "column_name"])
-    # One row per column on both sides; a table without rows has no statistics.
-    return (
-        meta.join(stats, ["relation", "column_name"], "left")
-        .fillna(0, ["non_null", "nulls", "distinct_values", "top_count"])
-        .orderBy("relation", "position")
-        .select("relation", "column_name", "data_type", "non_null", "nulls", "distinct_values", "top_value", "top_count")
-    )
+    data_type, non_null, nulls, distinct_values, top_value, top_count.
+
+    Every column is counted on its own, so a task holds the distinct values of
+    one column, not of all.  A columnar file is still read once in total; a
+    table that is costly to work out should be written first."""
+    stats = [
+        _value_stats(df, c).select(
+            F.lit(name).alias("relation"), F.lit(i).alias("position"), F.lit(c).alias("column_name"), F.lit(t).alias("data_type"), "*"
+        )
+        for name, df in tables.items()
+        for i, (c, t) in enumerate(df.dtypes, 1)
+    ]
+    return reduce(DataFrame.union, stats).orderBy("relation", "position").drop("position")
 
 
 def describe_strings(df: DataFrame) -> DataFrame:

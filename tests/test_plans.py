@@ -9,6 +9,7 @@ import io
 import pytest
 
 from staybook.plans import layers, profiles
+from staybook.shelter import INTAKE_COLUMNS
 from tests.conftest import data_dir
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "FlatMapGroupsInPandas", "MapInPandas")
@@ -55,3 +56,10 @@ def test_pairing_aggregates_before_each_shuffle(spark):
     text = plan_text(layers.stays_frame(spark, data_dir("sf0.001")))
     assert text.count("Exchange hashpartitioning") == 2
     assert "partial_" in text and "Join" not in text
+
+
+def test_profile_counts_each_column_on_its_own(spark):
+    text = formatted(profiles.describe_strings(spark, data_dir("sf0.001")))
+    schemas = [line for line in text.splitlines() if line.startswith("ReadSchema")]
+    assert len(set(schemas)) == len(INTAKE_COLUMNS)
+    assert all(schema.count(":string") == 1 for schema in schemas)
