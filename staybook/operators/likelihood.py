@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staybook.operators.pairing import timed_stays
-from staybook.session import reliable_checkpoint
+from staybook.session import reliable_checkpoint, stored
 from staybook.shelter import ADOPTION
 
 # What is known of an animal when it arrives.
@@ -41,14 +41,20 @@ def adoption_likelihood(intakes: DataFrame, outcomes: DataFrame, cutoff: dt.date
     before the model sees them: the training data grows with the combinations
     of values, not with the stays.  Where all earlier stays ended alike, the
     likelihood is 0 or 1; without any, it is one half.
+
+    The arrivals with their features are worked out once and stored, for the
+    stays and for the scores.  Which events pair before the cutoff does not depend
+    on later ones, so only the earlier ones are paired.
     """
-    known = with_features(intakes)
-    stays = timed_stays(known, outcomes, start_attrs=FEATURES).where(F.col("outcome_time") < F.lit(cutoff).cast("timestamp_ntz"))
+    start = F.lit(cutoff).cast("timestamp_ntz")
+    dated = intakes.where(F.col("animal_id").isNotNull() & F.col("intake_time").isNotNull())
+    known = stored(with_features(dated).select("animal_id", "intake_time", *FEATURES))
+    stays = timed_stays(known.where(F.col("intake_time") < start), outcomes.where(F.col("outcome_time") < start), start_attrs=FEATURES)
     adopted = F.coalesce(F.col("outcome_type") == ADOPTION, F.lit(False)).cast("double")
     examples = reliable_checkpoint(stays.groupBy(*FEATURES, adopted.alias("adopted")).agg(F.count("*").cast("double").alias("stays")))
     total, positive = examples.agg(F.sum("stays"), F.sum(F.col("stays") * F.col("adopted"))).first()
 
-    arrivals = known.where(F.col("animal_id").isNotNull() & (F.col("intake_time") >= F.lit(cutoff).cast("timestamp_ntz")))
+    arrivals = known.where(F.col("intake_time") >= start)
     if not total or positive in (0, total):
         return arrivals.select("animal_id", "intake_time", F.lit(positive / total if total else 0.5).alias("likelihood"))
     hasher = FeatureHasher(inputCols=list(FEATURES), outputCol="features", numFeatures=HASHED_FEATURES)

@@ -61,6 +61,12 @@ def test_every_arrival_has_a_score_without_stays_to_learn_from(spark):
     assert {r.likelihood for r in adoption_likelihood(intakes, never, CUTOFF).collect()} == {0.0}
 
 
+def test_scores_read_the_stored_arrivals(spark):
+    scores = adoption_likelihood(*made_up(spark, 400), CUTOFF)
+    plan = scores._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan and "Join" not in plan
+
+
 @pytest.mark.parametrize("source", ["sf0.01", "odd"])
 def test_error_stays_near_that_of_shares_by_type(spark, source):
     intakes = cleaning.timed_intakes(read_log(spark, data_dir(source), "intakes"))
